@@ -40,47 +40,54 @@ def day_number(day: Column | str) -> Column:
     return F.unix_date(d).cast("long")
 
 
-def _exact_terms(n: Column, sx: Column, sxx: Column, sy: Column, sxy: Column, t: Column):
-    n, sx, sxx, sy, sxy, t = (c.cast(_EXACT) for c in (n, sx, sxx, sy, sxy, t))
-    two = F.lit(2).cast(_EXACT)
-    a = sx - n * t
-    b = sxx - two * t * sx + n * t * t
-    e = sxy - t * sy
-    return sy * b - a * e, n * b - a * a, sy, n
-
-
-def _floor_div(num: Column, den: Column) -> Column:
-    """Exact ``floor(num / den)`` for decimals with scale 0 and ``den > 0``.
-
-    Decimal division rounds to a fixed scale, which can carry a quotient just
-    below an integer up to it; subtracting the remainder first makes the
-    quotient exact.
-    """
-    return ((num - F.pmod(num, den)) / den).cast("long")
-
-
-def predicted_count(n: Column, sx: Column, sxx: Column, sy: Column, sxy: Column, t: Column) -> Column:
-    """``floor(max(0, f))`` of the least-squares value at ``t``, from the frame's sums, exactly."""
-    num, den, sy_, n_ = _exact_terms(n, sx, sxx, sy, sxy, t)
-    zero = F.lit(0).cast(_EXACT)
-    by_mean = _floor_div(F.greatest(sy_, zero), n_)
-    by_line = _floor_div(F.greatest(num, zero), F.when(den == zero, F.lit(1).cast(_EXACT)).otherwise(den))
-    return F.when(den == zero, by_mean).otherwise(by_line)
-
-
-def clamped_fit(n: Column, sx: Column, sxx: Column, sy: Column, sxy: Column, t: Column) -> Column:
-    """``max(0, f)`` as a double whose floor equals :func:`predicted_count`.
-
-    Built as the exact integer part plus the remainder's fraction, so the double
-    never rounds up across an integer that the exact value does not reach.
+def _with_fit_columns(
+    df: DataFrame,
+    n: str,
+    sx: str,
+    sxx: str,
+    t: str,
+    pairs: Sequence[tuple[str, str]],
+    with_double: bool = False,
+) -> DataFrame:
+    """Add ``_q<i>`` = ``floor(max(0, f))`` for each (Σy, Σxy) pair, and ``_fit<i>`` if asked.
+
+    The arithmetic is staged over intermediate columns so every term is computed
+    once per row (Spark does not inline a costly column used twice), keeping the
+    projections small enough for whole-stage codegen. ``div`` on decimals is an
+    exact truncating division; with a non-negative numerator it is the floor.
+    ``_fit<i>`` is ``max(0, f)`` as a double built from that exact quotient plus
+    the remainder's fraction, so its floor is ``_q<i>``.
     """
-    num, den, sy_, n_ = _exact_terms(n, sx, sxx, sy, sxy, t)
-    zero = F.lit(0).cast(_EXACT)
-    top = F.when(den == zero, F.greatest(sy_, zero)).otherwise(F.greatest(num, zero))
-    bottom = F.when(den == zero, n_).otherwise(den)
-    whole = _floor_div(top, bottom)
-    rest = F.pmod(top, bottom).cast("double") / bottom.cast("double")
-    return whole.cast("double") + rest
+    d = _EXACT
+    stage1 = df.select(
+        "*",
+        F.expr(f"cast({sx} as {d}) - cast({n} as {d}) * cast({t} as {d})").alias("_a"),
+        F.expr(f"cast({sxx} as {d}) - 2 * cast({t} as {d}) * cast({sx} as {d}) + cast({n} as {d}) * cast({t} as {d}) * cast({t} as {d})").alias("_b"),
+        *[F.expr(f"cast({sxy} as {d}) - cast({t} as {d}) * cast({sy} as {d})").alias(f"_e{i}") for i, (sy, sxy) in enumerate(pairs)],
+    )
+    stage2 = stage1.select(
+        "*",
+        F.expr(f"cast({n} as {d}) * _b - _a * _a").alias("_den"),
+        *[F.expr(f"cast({sy} as {d}) * _b - _a * _e{i}").alias(f"_num{i}") for i, (sy, _) in enumerate(pairs)],
+    )
+    stage3 = stage2.select(
+        "*",
+        F.expr(f"CASE WHEN _den = 0 THEN cast({n} as {d}) ELSE _den END").alias("_bottom"),
+        *[
+            F.expr(f"CASE WHEN _den = 0 THEN greatest(cast({sy} as {d}), 0) ELSE greatest(_num{i}, 0) END").alias(f"_top{i}")
+            for i, (sy, _) in enumerate(pairs)
+        ],
+    )
+    stage4 = stage3.select("*", *[F.expr(f"_top{i} div _bottom").alias(f"_q{i}") for i in range(len(pairs))])
+    if not with_double:
+        return stage4
+    return stage4.select(
+        "*",
+        *[
+            F.expr(f"cast(_q{i} as double) + cast(_top{i} - _q{i} * _bottom as double) / cast(_bottom as double)").alias(f"_fit{i}")
+            for i in range(len(pairs))
+        ],
+    )
 
 
 def _frame(key: str | Sequence[str], day: str, lookback: int):
@@ -103,8 +110,8 @@ def _window_sums(df: DataFrame, key, day: str, measures: Sequence[str], lookback
     return df.select("*", *cols)
 
 
-def _sums_for(i: int):
-    return F.col("_n"), F.col("_sx"), F.col("_sxx"), F.col(f"_sy{i}"), F.col(f"_sxy{i}"), F.col("_t")
+def _pairs(measures: Sequence[str]) -> list[tuple[str, str]]:
+    return [(f"_sy{i}", f"_sxy{i}") for i in range(len(measures))]
 
 
 def rolling_trend(
@@ -122,9 +129,10 @@ def rolling_trend(
     latest earlier rows.
     """
     sums = _window_sums(panel, key, day, measures, lookback)
+    fitted = _with_fit_columns(sums, "_n", "_sx", "_sxx", "_t", _pairs(measures))
     out = [F.col(c) for c in panel.columns if c not in {f"{prefix}{m}" for m in measures}]
-    out += [predicted_count(*_sums_for(i)).alias(f"{prefix}{m}") for i, m in enumerate(measures)]
-    return sums.select(*out)
+    out += [F.col(f"_q{i}").alias(f"{prefix}{m}") for i, m in enumerate(measures)]
+    return fitted.select(*out)
 
 
 def trend_audit(
@@ -147,13 +155,14 @@ def trend_audit(
             F.struct(
                 F.lit(m).alias("measure"),
                 F.col(m).cast("long").alias("actual"),
-                clamped_fit(*_sums_for(i)).alias("fit"),
+                F.col(f"_fit{i}").alias("fit"),
                 F.transform(F.col("_frame"), _point_of(m)).alias("points"),
             )
             for i, m in enumerate(measures)
         ]
     )
-    rows = sums.select("*", frame.alias("_frame"))
+    fitted = _with_fit_columns(sums, "_n", "_sx", "_sxx", "_t", _pairs(measures), with_double=True)
+    rows = fitted.select("*", frame.alias("_frame"))
     return rows.select(F.col(key), F.col(day).alias("date"), F.inline(per_measure))
 
 
@@ -278,13 +287,16 @@ def _score_from_points(
         return F.aggregate(pts, F.lit(0).cast("long"), lambda acc, p: acc + f(p))
 
     x = F.col("_x")
-    n = F.size(pts).cast("long") + 1
-    sx = total(lambda p: p["x"]) + x
-    sxx = total(lambda p: p["x"] * p["x"]) + x * x
-    out = [F.col(c) for c in columns if c not in {f"{prefix}{m}" for m in measures}]
+    sums = [
+        (F.size(pts).cast("long") + 1).alias("_n"),
+        (total(lambda p: p["x"]) + x).alias("_sx"),
+        (total(lambda p: p["x"] * p["x"]) + x * x).alias("_sxx"),
+    ]
     for i, m in enumerate(measures):
         y = F.col(m).cast("long")
-        sy = total(lambda p, i=i: p[f"y{i}"]) + y
-        sxy = total(lambda p, i=i: p["x"] * p[f"y{i}"]) + x * y
-        out.append(predicted_count(n, sx, sxx, sy, sxy, x).alias(f"{prefix}{m}"))
-    return with_frame.select(*out)
+        sums.append((total(lambda p, i=i: p[f"y{i}"]) + y).alias(f"_sy{i}"))
+        sums.append((total(lambda p, i=i: p["x"] * p[f"y{i}"]) + x * y).alias(f"_sxy{i}"))
+    fitted = _with_fit_columns(with_frame.select("*", *sums), "_n", "_sx", "_sxx", "_x", _pairs(measures))
+    out = [F.col(c) for c in columns if c not in {f"{prefix}{m}" for m in measures}]
+    out += [F.col(f"_q{i}").alias(f"{prefix}{m}") for i, m in enumerate(measures)]
+    return fitted.select(*out)

@@ -153,3 +153,117 @@ def write_envelopes(spark: SparkSession, tables_dir: str, servers: str | None =
         "key",
         "value",
     )
+
+
+# Reference SQL (DuckDB dialect) over the same tables, used by the tests to check the plans above.
+
+SPLIT_FETCH_RESULTS_SQL = """
+SELECT fetch_id, source, file_date, status, status = 200 AS ok FROM bulletins
+"""
+
+FORMAT_DAY_SQL = """
+SELECT DISTINCT file_date, strftime(file_date, '%Y-%m-%d') AS text FROM bulletins
+"""
+
+DATED_PATH_SQL = """
+SELECT run_id, replace(url_template, '%s', strftime(run_date, '%Y%m%d')) AS url FROM run_calendar
+"""
+
+TRAILING_WEEK_SQL = """
+SELECT run_id, CAST(run_date - 8 + CAST(k AS INTEGER) AS DATE) AS day FROM run_calendar, range(1, 8) AS r(k)
+"""
+
+_RUN_DAYS_SQL = """
+SELECT run_id, mode, url_template, CAST(d AS DATE) AS day
+FROM run_calendar,
+LATERAL (SELECT unnest(CASE
+  WHEN start_date IS NOT NULL AND end_date IS NOT NULL THEN
+    CASE WHEN end_date >= start_date THEN generate_series(start_date, end_date, INTERVAL 1 DAY) ELSE [] END
+  ELSE generate_series(run_date - 28, run_date + CAST(isodow(run_date) - 1 - 11 AS INTEGER), INTERVAL 1 DAY)
+END) AS d)
+"""
+
+BACKFILL_DAYS_SQL = "SELECT run_id, day FROM (" + _RUN_DAYS_SQL + ")"
+
+_FIRST_OK_SQL = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY fetched_at, fetch_id) AS rn
+  FROM bulletins WHERE status = 200) WHERE rn = 1
+"""
+
+READ_DAILY_FILES_SQL = """
+WITH cal AS (
+  SELECT source, CAST(unnest(generate_series(MIN(file_date), MAX(file_date), INTERVAL 1 DAY)) AS DATE) AS file_date
+  FROM bulletins GROUP BY source),
+ok AS (""" + _FIRST_OK_SQL.format(key="source, file_date") + """),
+bad AS (
+  SELECT source, file_date, arg_max(status, (fetched_at, fetch_id)) AS status
+  FROM bulletins WHERE status <> 200 GROUP BY source, file_date)
+SELECT c.source, c.file_date, CAST(CASE WHEN ok.fetch_id IS NOT NULL THEN 200 ELSE bad.status END AS INTEGER) AS status,
+       ok.body AS message
+FROM cal c LEFT JOIN ok USING (source, file_date) LEFT JOIN bad USING (source, file_date)
+"""
+
+MISSING_DAYS_REPORT_SQL = """
+WITH cal AS (
+  SELECT source, CAST(unnest(generate_series(MIN(file_date), MAX(file_date), INTERVAL 1 DAY)) AS DATE) AS file_date
+  FROM bulletins GROUP BY source),
+per AS (SELECT source, file_date, COUNT(*) AS n, MAX(CASE WHEN status = 200 THEN 1 ELSE 0 END) AS ok
+        FROM bulletins GROUP BY 1, 2)
+SELECT c.source, c.file_date, CAST(COALESCE(per.n, 0) AS BIGINT) AS n_failed
+FROM cal c LEFT JOIN per USING (source, file_date) WHERE COALESCE(per.ok, 0) = 0
+"""
+
+REPLAY_FETCH_JOB_SQL = """
+WITH days AS (""" + _RUN_DAYS_SQL + """),
+sim AS (SELECT run_id, day AS file_date, replace(url_template, '%s', strftime(day, '%Y%m%d')) AS url
+        FROM days WHERE mode = 'simulation'),
+files AS (""" + _FIRST_OK_SQL.format(key="url") + """)
+SELECT s.run_id, s.file_date, s.url, f.fetch_id IS NOT NULL AS found, f.body AS message
+FROM sim s LEFT JOIN files f USING (url)
+"""
+
+_UNQUOTE = """CASE WHEN f LIKE '"%"' AND length(f) >= 2 THEN replace(substring(f, 2, length(f) - 2), '""', '"') ELSE f END"""
+_FIELDS = """list_transform(regexp_extract_all(',' || {rec}, ',("(?:[^"]|"")*"|[^,]*)', 1), lambda f: """ + _UNQUOTE + ")"
+
+EXPLODE_CSV_SQL = """
+WITH docs AS (
+  SELECT fetch_id, regexp_extract_all(regexp_replace(body, '^\\x{FEFF}', ''), '(?:"[^"]*"|[^"\\r\\n]+)+') AS recs
+  FROM bulletins WHERE status = 200),
+lines AS (
+  SELECT fetch_id, """ + _FIELDS.format(rec="recs[1]") + """ AS header, i
+  , recs FROM (SELECT *, unnest(generate_series(2, len(recs))) AS i FROM docs)),
+cells AS (SELECT fetch_id, CAST(i - 1 AS INTEGER) AS row_no, header, """ + _FIELDS.format(rec="recs[i]") + """ AS fields FROM lines)
+SELECT fetch_id, row_no,
+  fields[list_position(header, 'data')] AS data,
+  fields[list_position(header, 'codice_regione')] AS codice_regione,
+  fields[list_position(header, 'denominazione_regione')] AS denominazione_regione,
+  fields[list_position(header, 'ricoverati_con_sintomi')] AS ricoverati_con_sintomi,
+  fields[list_position(header, 'terapia_intensiva')] AS terapia_intensiva,
+  fields[list_position(header, 'isolamento_domiciliare')] AS isolamento_domiciliare
+FROM cells
+"""
+
+_DAY_OF = "CASE WHEN regexp_full_match(substr({c}, 1, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(substr({c}, 1, 10) AS DATE) END"
+_INT_OF = "CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS BIGINT) END"
+
+REPORT_DAY_SQL = "SELECT fetch_id, row_no, data, " + _DAY_OF.format(c="data") + " AS day FROM (" + EXPLODE_CSV_SQL + ")"
+
+PAD_CODE_SQL = (
+    "SELECT DISTINCT codice_regione AS code, printf('%02d', " + _INT_OF.format(c="codice_regione") + ") AS region FROM ("
+    + EXPLODE_CSV_SQL + ") WHERE codice_regione IS NOT NULL"
+)
+
+TO_PANEL_SQL = """
+SELECT * FROM (
+  SELECT fetch_id, row_no, """ + _DAY_OF.format(c="data") + """ AS date,
+    CAST(epoch(""" + _DAY_OF.format(c="data") + """) AS BIGINT) AS timestamp,
+    printf('%02d', """ + _INT_OF.format(c="codice_regione") + """) AS region,
+    denominazione_regione AS region_name,
+    """ + _INT_OF.format(c="isolamento_domiciliare") + """ AS home_isolation,
+    """ + _INT_OF.format(c="ricoverati_con_sintomi") + """ AS hospitalized,
+    """ + _INT_OF.format(c="terapia_intensiva") + """ AS intensive_care
+  FROM (""" + EXPLODE_CSV_SQL + """))
+WHERE date IS NOT NULL AND region IS NOT NULL AND region_name IS NOT NULL
+  AND home_isolation IS NOT NULL AND hospitalized IS NOT NULL AND intensive_care IS NOT NULL
+"""

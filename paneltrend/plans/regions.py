@@ -61,3 +61,60 @@ def dashboard_region_map(
     shaped = geo.extents(geo.load_regions(shapes))
     in_view = geo.regions_in_view(shaped, bbox).select("istat_id", "label_it")
     return _region_map(spark, tables_dir, in_view, "inner")
+
+
+# Reference SQL (DuckDB dialect) over the same tables, used by the tests to check the plans above.
+
+_EXTENTS_SQL = """
+WITH pts AS (
+  SELECT istat_id, label_it,
+    CASE WHEN json_extract_string(geometry, '$.type') = 'Polygon'
+         THEN CAST([json_extract(geometry, '$.coordinates')] AS DOUBLE[][][][])
+         ELSE CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][][]) END AS polygons
+  FROM region_shapes),
+flat AS (SELECT istat_id, label_it, flatten(flatten(polygons)) AS p FROM pts),
+ext AS (
+  SELECT istat_id, label_it,
+    list_min(list_transform(p, lambda q: q[1])) AS min_lon, list_min(list_transform(p, lambda q: q[2])) AS min_lat,
+    list_max(list_transform(p, lambda q: q[1])) AS max_lon, list_max(list_transform(p, lambda q: q[2])) AS max_lat
+  FROM flat)
+"""
+
+REGIONS_IN_VIEW_SQL = (
+    _EXTENTS_SQL
+    + """
+SELECT istat_id, min_lon, min_lat, max_lon, max_lat FROM ext
+WHERE min_lon <= 12 AND max_lon >= 8 AND min_lat <= 42 AND max_lat >= 38
+"""
+)
+
+JOIN_REGIONS_SQL = """
+SELECT r.istat_id, r.label_it, c.doc_count
+FROM region_shapes r JOIN (SELECT region, COUNT(*) AS doc_count FROM stats_history GROUP BY region) c
+  ON r.istat_id = c.region
+"""
+
+JOIN_REGIONS_LEFT_SQL = """
+SELECT r.istat_id, r.label_it, c.doc_count
+FROM region_shapes r LEFT JOIN (SELECT region, COUNT(*) AS doc_count FROM stats_history GROUP BY region) c
+  ON r.istat_id = c.region
+"""
+
+DASHBOARD_REGION_MAP_SQL = (
+    _EXTENTS_SQL
+    + """
+SELECT e.istat_id, e.label_it, c.doc_count
+FROM ext e JOIN (SELECT region, COUNT(*) AS doc_count FROM stats_history GROUP BY region) c ON e.istat_id = c.region
+WHERE e.min_lon <= 12 AND e.max_lon >= 8 AND e.min_lat <= 42 AND e.max_lat >= 38
+"""
+)
+
+LOAD_REGIONS_SQL = """
+WITH pts AS (
+  SELECT istat_id, iso_3166_2, label_en, label_it, json_extract_string(geometry, '$.type') AS geometry_type,
+    CASE WHEN json_extract_string(geometry, '$.type') = 'Polygon'
+         THEN CAST([json_extract(geometry, '$.coordinates')] AS DOUBLE[][][][])
+         ELSE CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][][]) END AS polygons
+  FROM region_shapes)
+SELECT *, CAST(len(flatten(flatten(polygons))) AS INTEGER) AS n_points FROM pts
+"""

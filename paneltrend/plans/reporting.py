@@ -100,3 +100,82 @@ def union_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows and newly parsed topic rows (predictions null) stacked, duplicates kept."""
     fresh = history.with_null_predictions(topic_panel_table(spark, tables_dir))
     return history.union_stats(stats(spark, tables_dir), fresh)
+
+
+# Reference SQL (DuckDB dialect) over the same tables, used by the tests to check the plans above.
+
+READ_STATS_SQL = """
+SELECT CAST(date AS DATE) AS date, timestamp, region, region_name, home_isolation, hospitalized,
+       intensive_care, predicted_home_isolation, predicted_hospitalized, predicted_intensive_care
+FROM stats_history
+"""
+
+REGION_COUNTS_SQL = """
+SELECT region, COUNT(*) AS doc_count FROM stats_history GROUP BY region
+"""
+
+DAILY_TOTALS_SQL = """
+SELECT CAST(date AS DATE) AS date,
+       CAST(SUM(home_isolation) AS BIGINT) AS home_isolation,
+       CAST(SUM(hospitalized) AS BIGINT) AS hospitalized,
+       CAST(SUM(intensive_care) AS BIGINT) AS intensive_care,
+       CAST(SUM(predicted_home_isolation) AS BIGINT) AS predicted_home_isolation,
+       CAST(SUM(predicted_hospitalized) AS BIGINT) AS predicted_hospitalized,
+       CAST(SUM(predicted_intensive_care) AS BIGINT) AS predicted_intensive_care
+FROM stats_history GROUP BY 1
+"""
+
+DASHBOARD_DAILY_CHART_SQL = """
+SELECT CAST(date AS DATE) AS date,
+       NULLIF(CAST(SUM(home_isolation) AS BIGINT), 0) AS home_isolation,
+       NULLIF(CAST(SUM(hospitalized) AS BIGINT), 0) AS hospitalized,
+       NULLIF(CAST(SUM(intensive_care) AS BIGINT), 0) AS intensive_care,
+       NULLIF(CAST(SUM(predicted_home_isolation) AS BIGINT), 0) AS predicted_home_isolation,
+       NULLIF(CAST(SUM(predicted_hospitalized) AS BIGINT), 0) AS predicted_hospitalized,
+       NULLIF(CAST(SUM(predicted_intensive_care) AS BIGINT), 0) AS predicted_intensive_care
+FROM stats_history GROUP BY 1 ORDER BY 1
+"""
+
+CHRONOLOGICAL_SQL = """
+SELECT CAST(date AS DATE) AS date, COUNT(*) AS n_rows FROM stats_history GROUP BY 1 ORDER BY 1
+"""
+
+RESENT_DAYS_SQL = """
+SELECT region, CAST(date AS DATE) AS date, COUNT(*) AS copies,
+       COUNT(DISTINCT (home_isolation, hospitalized, intensive_care)) AS versions
+FROM stats_history GROUP BY 1, 2 HAVING COUNT(*) > 1
+"""
+
+CLAMP_COUNT_SQL = """
+SELECT region, date, hospitalized, CAST(FLOOR(GREATEST(hospitalized, 0)) AS BIGINT) AS clamped,
+       predicted_hospitalized,
+       CASE WHEN predicted_hospitalized IS NOT NULL
+            THEN CAST(FLOOR(GREATEST(predicted_hospitalized, 0)) AS BIGINT) END AS predicted_clamped
+FROM stats_history
+"""
+
+EPOCH_SECONDS_SQL = """
+SELECT DISTINCT TRY_CAST(date AS DATE) AS date,
+       CAST(epoch(TRY_CAST(date AS DATE)) AS BIGINT) AS seconds
+FROM stats_history WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(date AS DATE) IS NOT NULL
+"""
+
+HISTORY_BEFORE_SQL = """
+SELECT CAST(date AS DATE) AS date, timestamp, region, region_name, home_isolation, hospitalized,
+       intensive_care, predicted_home_isolation, predicted_hospitalized, predicted_intensive_care
+FROM stats_history WHERE region = '03' AND CAST(date AS DATE) < DATE '2022-01-01'
+"""
+
+LATEST_PER_KEY_SQL = """
+SELECT region, date, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT region, date, row_number() OVER (PARTITION BY region ORDER BY date DESC) AS rank
+  FROM (SELECT DISTINCT region, CAST(date AS DATE) AS date FROM stats_history)
+) WHERE rank <= 14
+"""
+
+CONFORM_STATS_SQL = """
+SELECT CAST(date AS DATE) AS date, CAST(epoch(CAST(date AS DATE)) AS BIGINT) AS timestamp,
+       printf('%02d', CAST(region AS BIGINT)) AS region, region_name, home_isolation, hospitalized,
+       intensive_care, predicted_home_isolation, predicted_hospitalized, predicted_intensive_care
+FROM stats_history
+"""

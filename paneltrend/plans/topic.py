@@ -117,3 +117,20 @@ def rejects_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = work_dir(spark, "rejects")
     topic_rejects(read_table(spark, tables_dir, "topic_records")).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+# Reference SQL (DuckDB dialect) over the same tables, used by the tests to check the plans above.
+
+FIRST_MESSAGE_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType"
+FROM topic_records ORDER BY "timestamp", "partition", "offset" LIMIT 1
+"""
+
+DECODE_ENVELOPE_SQL = """
+WITH v AS (SELECT "partition", "offset", decode(value) AS t FROM topic_records),
+j AS (SELECT *, CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS o FROM v)
+SELECT "partition", "offset",
+  CASE WHEN json_type(o, '$.uuid') = 'VARCHAR' THEN json_extract_string(o, '$.uuid') END AS uuid,
+  CASE WHEN json_type(o, '$.message') = 'VARCHAR' THEN json_extract_string(o, '$.message') END AS message
+FROM j
+"""

@@ -115,3 +115,112 @@ def bulletin_backfill_job(spark: SparkSession, tables_dir: str, target: str | No
     rejects.write.mode("overwrite").parquet(f"{target}/rejects")
     scored.write.mode("overwrite").parquet(f"{target}/stats")
     return read_stats(spark, f"{target}/stats")
+
+
+# Reference SQL (DuckDB dialect) over the same tables, used by the tests to check the plans above.
+# The trend is the exact integer form: sums over the 15-row frame in HUGEINT, integer division.
+
+_DAYS_SQL = """
+WITH typed AS (
+  SELECT CAST(date AS DATE) AS date, region, region_name, home_isolation, hospitalized, intensive_care
+  FROM stats_history),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY region, date
+    ORDER BY home_isolation DESC, hospitalized DESC, intensive_care DESC, region_name DESC) AS rn
+  FROM typed),
+days AS (SELECT * EXCLUDE (rn), CAST(date - DATE '1970-01-01' AS HUGEINT) AS x FROM ranked WHERE rn = 1)
+"""
+
+
+def _trend_sql(source: str, key: str) -> str:
+    frame = f"OVER (PARTITION BY {key} ORDER BY date ROWS BETWEEN 14 PRECEDING AND CURRENT ROW)"
+    sums = ", ".join(
+        f"SUM(CAST({m} AS HUGEINT)) {frame} AS sy_{m}, SUM(x * {m}) {frame} AS sxy_{m}"
+        for m in ("home_isolation", "hospitalized", "intensive_care")
+    )
+    fits = ", ".join(
+        f"""CAST(CASE WHEN n * b - a * a = 0 THEN GREATEST(sy_{m}, 0) // n
+             ELSE GREATEST(sy_{m} * b - a * (sxy_{m} - x * sy_{m}), 0) // (n * b - a * a) END AS BIGINT)
+             AS predicted_{m}"""
+        for m in ("home_isolation", "hospitalized", "intensive_care")
+    )
+    return f"""
+sums AS (
+  SELECT *, COUNT(*) {frame} AS n, SUM(x) {frame} AS sx, SUM(x * x) {frame} AS sxx, {sums}
+  FROM {source}),
+terms AS (SELECT *, sx - n * x AS a, sxx - 2 * x * sx + n * x * x AS b FROM sums),
+fitted AS (SELECT *, {fits} FROM terms)
+"""
+
+
+ROLLING_TREND_SQL = (
+    _DAYS_SQL
+    + ","
+    + _trend_sql("days", "region")
+    + """
+SELECT date, CAST(epoch(date) AS BIGINT) AS timestamp, region, region_name, home_isolation, hospitalized,
+       intensive_care, predicted_home_isolation, predicted_hospitalized, predicted_intensive_care
+FROM fitted
+"""
+)
+
+NATIONAL_TREND_SQL = (
+    _DAYS_SQL
+    + """,
+national AS (
+  SELECT date, CAST(date - DATE '1970-01-01' AS HUGEINT) AS x, 'national' AS series,
+         CAST(SUM(home_isolation) AS BIGINT) AS home_isolation, CAST(SUM(hospitalized) AS BIGINT) AS hospitalized,
+         CAST(SUM(intensive_care) AS BIGINT) AS intensive_care
+  FROM days GROUP BY date),"""
+    + _trend_sql("national", "series")
+    + """
+SELECT date, home_isolation, hospitalized, intensive_care,
+       predicted_home_isolation, predicted_hospitalized, predicted_intensive_care
+FROM fitted
+"""
+)
+
+FIT_LINES_SQL = """
+WITH pts AS (
+  SELECT region, CAST(CAST(date AS DATE) - DATE '1970-01-01' AS HUGEINT) AS x, m.measure, m.value
+  FROM stats_history,
+  LATERAL (VALUES ('home_isolation', home_isolation), ('hospitalized', hospitalized),
+                  ('intensive_care', intensive_care)) AS m(measure, value)),
+s AS (
+  SELECT region, measure, COUNT(*) AS n, SUM(x) AS sx, SUM(CAST(value AS HUGEINT)) AS sy,
+         SUM(x * x) AS sxx, SUM(x * value) AS sxy
+  FROM pts GROUP BY region, measure)
+SELECT region, measure, n,
+  CASE WHEN n * sxx - sx * sx = 0 THEN 0.0
+       ELSE CAST(n * sxy - sx * sy AS DOUBLE) / CAST(n * sxx - sx * sx AS DOUBLE) END AS slope,
+  CASE WHEN n * sxx - sx * sx = 0 THEN CAST(sy AS DOUBLE) / n
+       ELSE CAST(sy * sxx - sx * sxy AS DOUBLE) / CAST(n * sxx - sx * sx AS DOUBLE) END AS intercept
+FROM s
+"""
+
+SCORE_LINES_SQL = (
+    "WITH lines AS (" + FIT_LINES_SQL + """),
+days AS (SELECT DISTINCT region, CAST(date AS DATE) AS date FROM stats_history)
+SELECT d.region, d.date, l.measure, l.intercept + l.slope * CAST(d.date - DATE '1970-01-01' AS DOUBLE) AS fitted
+FROM days d JOIN lines l USING (region)
+"""
+)
+
+def _unpivot_sql(source: str, prefix: str, alias: str, date_expr: str) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT region, {date_expr} AS date, '{m}' AS measure, {prefix}{m} AS {alias} FROM {source}"
+        for m in ("home_isolation", "hospitalized", "intensive_care")
+    )
+
+
+PREDICTION_AUDIT_SQL = (
+    "WITH expected AS (" + ROLLING_TREND_SQL + "),\nstored AS (SELECT DISTINCT * FROM ("
+    + _unpivot_sql("stats_history", "predicted_", "stored", "CAST(date AS DATE)")
+    + ")),\nexp_long AS ("
+    + _unpivot_sql("expected", "predicted_", "expected", "date")
+    + """)
+SELECT s.region, s.date, s.measure, s.stored, e.expected, s.stored - e.expected AS diff
+FROM stored s JOIN exp_long e ON s.region = e.region AND s.date = e.date AND s.measure = e.measure
+WHERE s.stored IS NULL OR s.stored <> e.expected
+"""
+)
