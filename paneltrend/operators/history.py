@@ -118,6 +118,49 @@ def lookup_history(
     )
 
 
+def earlier_points(
+    current: DataFrame,
+    history: DataFrame,
+    values: Sequence[str],
+    n: int = LOOKBACK,
+    key: str = "region",
+    day: str = "date",
+    out: str = "_hist",
+) -> DataFrame:
+    """For each distinct current (key, day): the ``n`` latest history rows strictly before it.
+
+    Output: key, day and ``out``, an array of structs ``x`` (day number) and
+    ``y0``, ``y1``, ... for ``values``, empty when there is no earlier row.
+    ``history`` must hold one row per (key, day). Same rank-join as
+    :func:`lookup_history`: linear work, at most ``n`` matches per current row.
+    """
+    cur = current.select(key, day).distinct()
+    point = F.struct(
+        F.unix_date(F.col(day)).cast("long").alias("x"),
+        *[F.col(v).cast("long").alias(f"y{i}") for i, v in enumerate(values)],
+    )
+    tagged = cur.select(key, day, F.lit(0).alias("_is_hist"), F.lit(None).cast(point_type(values)).alias("_p")).unionByName(
+        history.select(key, day, F.lit(1).alias("_is_hist"), point.alias("_p"))
+    )
+    w = Window.partitionBy(key).orderBy(day, "_is_hist").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = tagged.select(key, day, "_is_hist", "_p", F.sum("_is_hist").over(w).alias("_before"))
+    numbered = counted.where(F.col("_is_hist") == 1).select(key, F.col("_before").alias("_hn"), "_p")
+    wanted = counted.where(F.col("_is_hist") == 0).select(
+        key,
+        day,
+        F.explode_outer(
+            F.when(F.col("_before") > 0, F.sequence(F.greatest(F.col("_before") - n + 1, F.lit(1)), F.col("_before")))
+        ).alias("_hn"),
+    )
+    joined = wanted.join(numbered, [key, "_hn"], "left")
+    return joined.groupBy(key, day).agg(F.collect_list("_p").alias(out))
+
+
+def point_type(values: Sequence[str]) -> str:
+    """Spark type of the points :func:`earlier_points` returns."""
+    return "struct<x:bigint," + ",".join(f"y{i}:bigint" for i in range(len(values))) + ">"
+
+
 def history_context(
     history: DataFrame,
     batch: DataFrame,

@@ -201,69 +201,80 @@ def float_rolling_trend(
 
 
 def visible_trend(
-    rows: DataFrame,
+    batch: DataFrame,
+    stored: DataFrame | None = None,
     key: str = "region",
     day: str = "date",
     level: str = "level",
     measures: Sequence[str] = MEASURES,
     lookback: int = LOOKBACK,
     private: bool = False,
-    first_scan: int = 64,
+    first_scan: int = LOOKBACK,
     prefix: str = "predicted_",
 ) -> DataFrame:
-    """Trend for rows that may only see some earlier rows, such as arrivals in a stream.
-
-    ``rows`` mixes stored rows (``level`` 0) and new rows (``level`` >= 1). A new
-    row's frame is itself plus the ``lookback`` latest rows with an earlier day
-    that it may see: stored rows always, and, unless ``private``, new rows of a
-    level not above its own (rows that arrived before it). Only new rows are
-    returned, with ``<prefix><m>`` added.
-
-    Each row gathers its ``first_scan`` predecessors in day order and keeps the
-    visible ones. A row that finds fewer than ``lookback`` visible rows while
-    older rows exist beyond the scan is settled in a further pass with a four
-    times wider scan, so the result is exact for any input; usually one pass does.
-    ``rows`` is evaluated once per pass, so callers should persist it.
+    """Trend for new rows that may only see some earlier rows, such as arrivals in a stream.
+
+    ``stored`` rows (one per key and day) are always visible. ``batch`` rows
+    carry a ``level`` >= 1; unless ``private``, a batch row also sees batch rows
+    of a level not above its own (rows that arrived before it). A row's frame is
+    itself plus the ``lookback`` latest visible rows with an earlier day. Only
+    batch rows are returned, with ``<prefix><m>`` added.
+
+    Stored points come from an as-of rank join (at most ``lookback`` per row).
+    Batch points come from a scan of each row's ``first_scan`` batch
+    predecessors in day order; a row that finds fewer than ``lookback`` visible
+    ones while older batch rows lie beyond the scan is settled in a further pass
+    with a four times wider scan, so the result is exact for any input. The
+    batch is evaluated once per pass, so callers should persist it.
     """
-    if level not in rows.columns:
-        raise ValueError(f"missing level column {level!r}")
-    order = Window.partitionBy(key).orderBy(day, level)
-    x = day_number(day)
-    base = rows.select("*", x.alias("_x"), F.row_number().over(order).alias("_pos"))
-
-    def visible(p: Column) -> Column:
-        seen = (p["lvl"] == 0) if private else (p["lvl"] <= F.col(level))
-        return (p["x"] < F.col("_x")) & seen
+    from paneltrend.operators.history import earlier_points, point_type
 
+    x = day_number(day)
+    if stored is not None:
+        hist = earlier_points(batch, stored, measures, n=lookback, key=key, day=day, out="_hist")
+        base = batch.join(hist, [key, day], "left")
+    else:
+        base = batch.select("*", F.lit(None).cast(f"array<{point_type(measures)}>").alias("_hist"))
+    base = base.select(
+        "*", F.coalesce("_hist", F.array().cast(f"array<{point_type(measures)}>")).alias("_stored_pts"), x.alias("_x")
+    ).drop("_hist")
+    if private:
+        return _score_from_points(base, F.col("_stored_pts"), measures, lookback, prefix, batch.columns)
+
+    order = Window.partitionBy(key).orderBy(day)
+    base = base.select("*", F.row_number().over(order).alias("_pos"))
     point = F.struct(
         F.col("_x").alias("x"),
-        F.col(level).alias("lvl"),
         *[F.col(m).cast("long").alias(f"y{i}") for i, m in enumerate(measures)],
+        F.col(level).alias("lvl"),
     )
+
+    def visible(p: Column) -> Column:
+        return (p["x"] < F.col("_x")) & (p["lvl"] <= F.col(level))
+
+    def settled(arr: Column, scan: int) -> Column:
+        return (F.size(F.filter(arr, visible)) >= lookback) | (F.col("_pos") - 1 <= scan)
+
     done: list[DataFrame] = []
-    settled_before = None
+    previous = None
     scan = first_scan
     while True:
-        w = order.rowsBetween(-scan, -1)
-        gathered = base.select("*", F.collect_list(point).over(w).alias("_prev")).where(F.col(level) >= 1)
-        seen = F.filter(F.col("_prev"), visible)
-        enough = (F.size(seen) >= lookback) | (F.col("_pos") - 1 <= scan)
-        if settled_before is None:
-            this_pass = gathered.where(enough)
+        gathered = base.select("*", F.collect_list(point).over(order.rowsBetween(-scan, -1)).alias("_prev"))
+        settled_now = settled(F.col("_prev"), scan)
+        if previous is None:
+            settled_before = F.lit(False)
         else:
-            tail = F.slice(F.col("_prev"), F.greatest(F.size("_prev") - settled_before + 1, F.lit(1)), settled_before)
-            was_enough = (F.size(F.filter(tail, visible)) >= lookback) | (F.col("_pos") - 1 <= settled_before)
-            this_pass = gathered.where(enough & ~was_enough)
-        done.append(_score_from_points(this_pass, seen, measures, lookback, prefix, rows.columns))
-        remaining = gathered.where(~enough)
-        if settled_before is not None:
-            tail = F.slice(F.col("_prev"), F.greatest(F.size("_prev") - settled_before + 1, F.lit(1)), settled_before)
-            remaining = remaining.where(
-                ~((F.size(F.filter(tail, visible)) >= lookback) | (F.col("_pos") - 1 <= settled_before))
-            )
-        if remaining.isEmpty():
+            tail = F.slice(F.col("_prev"), F.greatest(F.size("_prev") - previous + 1, F.lit(1)), previous)
+            settled_before = settled(tail, previous)
+        seen = F.transform(
+            F.filter(F.col("_prev"), visible),
+            lambda p: F.struct(p["x"].alias("x"), *[p[f"y{i}"].alias(f"y{i}") for i in range(len(measures))]),
+        )
+        merged = F.concat(F.col("_stored_pts"), seen)
+        done.append(_score_from_points(gathered.where(settled_now & ~settled_before), merged, measures, lookback, prefix, batch.columns))
+        if gathered.where(~settled_now & ~settled_before).isEmpty():
             break
-        settled_before = scan
+        previous = scan
         scan *= 4
     result = done[0]
     for part in done[1:]:
@@ -279,7 +290,8 @@ def _score_from_points(
     prefix: str,
     columns: Sequence[str],
 ) -> DataFrame:
-    frame = F.slice(seen, F.greatest(F.size(seen) - lookback + 1, F.lit(1)), lookback)
+    ordered = F.array_sort(seen)
+    frame = F.slice(ordered, F.greatest(F.size(ordered) - lookback + 1, F.lit(1)), lookback)
     with_frame = df.select("*", frame.alias("_frame"))
     pts = F.col("_frame")
 

@@ -47,13 +47,9 @@ def lookup_fit_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     the row itself; other incoming rows never count. Rows already stored are
     scored too.
     """
-    current = _first_arrivals(spark, tables_dir).select(*_PANEL_STATS)
+    current = _first_arrivals(spark, tables_dir).select(*_PANEL_STATS, F.lit(1).alias("level"))
     stored = history_days(spark, tables_dir)
-    context = history.history_context(stored, current)
-    rows = context.select(*_PANEL_STATS, F.lit(0).alias("level")).unionByName(
-        current.select(*_PANEL_STATS, F.lit(1).alias("level"))
-    )
-    return trend.visible_trend(rows, private=True).select(*STATS_COLUMNS)
+    return trend.visible_trend(current, stored, private=True).select(*STATS_COLUMNS)
 
 
 def score_increment(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -98,11 +98,8 @@ def score_batch(spark: SparkSession, batch: DataFrame, stored: DataFrame, lookba
     first = history.keep_first_arrival(panel, TOPIC_ARRIVAL)
     fresh = arrival_levels(_drop_known(first, stored), TOPIC_ARRIVAL)
     context = history.history_context(stored, fresh, n=lookback)
-    rows = context.select(*_PANEL_STATS, F.lit(0).alias("level")).unionByName(
-        fresh.select(*_PANEL_STATS, "level")
-    )
-    rows = rows.persist()
-    return trend.visible_trend(rows, lookback=lookback).select(*STATS_COLUMNS), rows
+    rows = fresh.select(*_PANEL_STATS, "level").persist()
+    return trend.visible_trend(rows, context, lookback=lookback).select(*STATS_COLUMNS), rows
 
 
 def run_trend_stream(

@@ -132,10 +132,20 @@ def test_visible_trend_equals_window_for_in_order_rows(spark):
     values = [rng.randint(0, 1000) for _ in days]
     df = _panel(spark, values, days)
     plain = {r["date"]: r["predicted_v"] for r in trend.rolling_trend(df, measures=["v"]).collect()}
-    stored = df.where("date < date'2024-03-01'").selectExpr("*", "0 AS level")
+    stored = df.where("date < date'2024-03-01'")
     fresh = df.where("date >= date'2024-03-01'").selectExpr("*", "1 AS level")
-    got = trend.visible_trend(stored.unionByName(fresh), measures=["v"], first_scan=4).collect()
-    assert got and all(r["predicted_v"] == plain[r["date"]] for r in got)
+    got = trend.visible_trend(fresh, stored, measures=["v"], first_scan=4).collect()
+    assert len(got) == fresh.count() and all(r["predicted_v"] == plain[r["date"]] for r in got)
+
+
+def test_visible_trend_widens_its_scan_when_needed(spark):
+    # Twenty late rows (level 2) sit between a level-1 row and its visible predecessors.
+    rows = [("k", BASE + dt.timedelta(days=d), 10 * d, 1) for d in range(0, 20)]
+    rows += [("k", BASE + dt.timedelta(days=d), 7, 2) for d in range(20, 40)]
+    rows += [("k", BASE + dt.timedelta(days=40), 400, 1)]
+    df = spark.createDataFrame(rows, "region string, date date, v long, level int")
+    got = {r["date"]: r["predicted_v"] for r in trend.visible_trend(df, measures=["v"], first_scan=2).collect()}
+    assert got[BASE + dt.timedelta(days=40)] == 400
 
 
 def test_visible_trend_hides_later_levels(spark):
