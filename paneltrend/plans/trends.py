@@ -84,36 +84,53 @@ def fit_series_model(spark: SparkSession, tables_dir: str, region: str = "03") -
     return regression.fit_series_model(spark, series, "x")
 
 
-def scored_bulletins(bulletins: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Panel rows of status-200 bulletins, one per (region, date), with the exact trend.
+def parsed_bulletins(bulletins: DataFrame) -> DataFrame:
+    """Every data line of every status-200 bulletin, typed, with ``reason`` null when readable.
 
-    The winning row of a (region, date) comes from the fetch with the earliest
-    ``fetched_at``, then smallest ``fetch_id``, and within a body its first line.
-    Returns the scored stats rows and the unreadable lines with a reason.
+    ``reason`` is missing_column when the file's header lacks a needed column,
+    else the first of bad_date, bad_code, bad_measure; such lines keep only
+    their fetch_id, fetched_at and row_no.
     """
     ok = bulletins.where(F.col("status") == 200)
     rows = explode_csv(ok, "body", ["fetch_id", "fetched_at"], header_col="_header")
-    panel = to_panel(rows, keep=["fetch_id", "fetched_at", "row_no"])
-    first = keep_first_arrival(panel, ["fetched_at", "fetch_id", "row_no"])
-    scored = trend.rolling_trend(first.select(*[c for c in STATS_COLUMNS if c not in PREDICTED]))
     reason = F.when(missing_header_column(F.col("_header")), F.lit("missing_column")).otherwise(line_reject_reason())
-    rejects = rows.select("fetch_id", "row_no", reason.alias("reason")).where(F.col("reason").isNotNull())
-    return scored.select(*STATS_COLUMNS), rejects
+    marked = rows.select("*", reason.alias("reason"))
+    typed = to_panel(marked, keep=["fetch_id", "fetched_at", "row_no", "reason"]).where(F.col("reason").isNull())
+    bad = marked.where(F.col("reason").isNotNull()).select("fetch_id", "fetched_at", "row_no", "reason")
+    bad = bad.select(*[F.col(c) if c in bad.columns else F.lit(None).cast(t).alias(c) for c, t in typed.dtypes])
+    return typed.unionByName(bad)
+
+
+def score_parsed(lines: DataFrame) -> DataFrame:
+    """Stats rows from parsed lines: the first line of each (region, date), with the exact trend.
+
+    The winning line comes from the fetch with the earliest ``fetched_at``, then
+    smallest ``fetch_id``, and within a body its first line.
+    """
+    readable = lines.where(F.col("reason").isNull()).drop("reason")
+    first = keep_first_arrival(readable, ["fetched_at", "fetch_id", "row_no"])
+    scored = trend.rolling_trend(first.select(*[c for c in STATS_COLUMNS if c not in PREDICTED]))
+    return scored.select(*STATS_COLUMNS)
 
 
 def bulletin_backfill_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Batch backfill: parse every fetched bulletin, keep one row per region and day, fit, write.
 
-    Writes three tables under ``target`` (a fresh folder by default): ``stats``,
-    replaced on every run, ``fetch_report`` with every fetch flagged ok or not,
-    and ``rejects`` with the lines that could not be read. Returns ``stats`` read back.
+    Bodies are parsed once into a staging table of typed lines (cutting the
+    lineage, so a lost executor never re-parses more than its own files).
+    Writes under ``target`` (a fresh folder by default): ``stats``, replaced on
+    every run, ``fetch_report`` with every fetch flagged ok or not, and
+    ``rejects`` with the unreadable lines. Returns ``stats`` read back.
     """
     target = target or work_dir(spark, "backfill")
     bulletins = read_table(spark, tables_dir, "bulletins")
-    scored, rejects = scored_bulletins(bulletins)
     split_fetch_results(bulletins).write.mode("overwrite").parquet(f"{target}/fetch_report")
-    rejects.write.mode("overwrite").parquet(f"{target}/rejects")
-    scored.write.mode("overwrite").parquet(f"{target}/stats")
+    parsed_bulletins(bulletins).write.mode("overwrite").parquet(f"{target}/lines")
+    lines = spark.read.parquet(f"{target}/lines")
+    lines.where(F.col("reason").isNotNull()).select("fetch_id", "row_no", "reason").write.mode("overwrite").parquet(
+        f"{target}/rejects"
+    )
+    score_parsed(lines).write.mode("overwrite").parquet(f"{target}/stats")
     return read_stats(spark, f"{target}/stats")
 
 
