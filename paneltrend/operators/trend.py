@@ -225,7 +225,7 @@ def visible_trend(
     predecessors in day order; a row that finds fewer than ``lookback`` visible
     ones while older batch rows lie beyond the scan is settled in a further pass
     with a four times wider scan, so the result is exact for any input. The
-    batch is evaluated once per pass, so callers should persist it.
+    batch with its stored points is materialised once for all passes.
     """
     from paneltrend.operators.history import earlier_points, point_type
 
@@ -241,8 +241,10 @@ def visible_trend(
     if private:
         return _score_from_points(base, F.col("_stored_pts"), measures, lookback, prefix, batch.columns)
 
+    from paneltrend.sources.tables import materialize
+
     order = Window.partitionBy(key).orderBy(day)
-    base = base.select("*", F.row_number().over(order).alias("_pos"))
+    base = materialize(base.select("*", F.row_number().over(order).alias("_pos")))
     point = F.struct(
         F.col("_x").alias("x"),
         *[F.col(m).cast("long").alias(f"y{i}") for i, m in enumerate(measures)],

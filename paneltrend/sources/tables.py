@@ -35,3 +35,17 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
         spark.sparkContext.setCheckpointDir(root)
     root = root.removeprefix("file:")
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, for inputs read by several passes.
+
+    With a checkpoint folder (shared storage on a cluster) this is a reliable
+    checkpoint, which survives lost executors; without one, the rows are
+    persisted to memory and disk instead.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    df = df.persist()
+    df.count()
+    return df

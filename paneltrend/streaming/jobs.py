@@ -18,6 +18,7 @@ from paneltrend.plans.inputs import TOPIC_ARRIVAL, topic_panel
 from paneltrend.plans.topic import topic_rejects
 from paneltrend.schema import PREDICTED, STATS_COLUMNS, STATS_SCHEMA
 from paneltrend.streaming.batches import read_batches, skip_empty, write_batch
+from paneltrend.sources.tables import materialize
 from paneltrend.sources.topic import topic_records
 
 _PANEL_STATS = [c for c in STATS_COLUMNS if c not in PREDICTED]
@@ -95,7 +96,7 @@ def score_batch(spark: SparkSession, batch: DataFrame, stored: DataFrame, lookba
     Returns the scored rows and the persisted input rows, to unpersist once written.
     """
     panel = topic_panel(batch)
-    first = history.keep_first_arrival(panel, TOPIC_ARRIVAL)
+    first = materialize(history.keep_first_arrival(panel, TOPIC_ARRIVAL))
     fresh = arrival_levels(_drop_known(first, stored), TOPIC_ARRIVAL)
     context = history.history_context(stored, fresh, n=lookback)
     rows = fresh.select(*_PANEL_STATS, "level").persist()
