@@ -24,7 +24,9 @@ def pad_code(code: Column | str) -> Column:
     The code is read as a base-10 integer first; text that is not one gives null.
     ``lpad`` would cut '123' to '12', hence ``format_string``.
     """
-    return F.format_string("%02d", parse_count(_col(code).cast("string")))
+    number = parse_count(_col(code).cast("string"))
+    # format_string writes a null argument as the text 'null', so guard it.
+    return F.when(number.isNotNull(), F.format_string("%02d", number))
 
 
 def clamp_count(value: Column | str) -> Column:
