@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,33 +18,36 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one run's output and checkpoints, under ``spark.checkpoint.dir``.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the driver and every executor see, for tables and checkpoints of a run.
 
-    On a cluster the checkpoint folder must be shared storage that every executor
-    sees, so it has to be configured. Only a local-mode session without one falls
-    back to a new temporary folder on this machine.
+    This is ``spark.checkpoint.dir``, with its scheme kept. A session without that setting uses a
+    folder in its SQL warehouse, which executors share too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
-        root = tempfile.mkdtemp(prefix="paneltrend-")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-    root = root.removeprefix("file:")
-    return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return root.rstrip("/")
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """Address of a fresh folder for one run's output and checkpoints, in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage, for inputs read by several passes.
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
 
-    With a checkpoint folder (shared storage on a cluster) this is a reliable
-    checkpoint, which survives lost executors; without one, the rows are
-    persisted to memory and disk instead.
+    Smaller on disk than a checkpoint, so this is the way for rows that carry texts.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    df = df.persist()
-    df.count()
-    return df
+    target = work_dir(df.sparkSession, purpose)
+    df.write.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
