@@ -6,11 +6,23 @@ and returns one row per text with its measures, ids and digests.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paneltrend.llm import quality, simhash
+from paneltrend.llm import bpe, decontaminate, quality, simhash, urls, warc
 from paneltrend.sources.tables import read_table
 
+# The curated address list: (verdict, host, path).
+ADDRESS_LIST = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
+
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and group of near duplicates of every document: three-word shingles, two bits."""
@@ -21,3 +33,31 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text measures of every document, and whether it passes the rules of its language and source."""
     return quality.quality_rules(read_table(spark, tables_dir, "documents"), keep=["doc_id"])
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page as a WARC record and report what the archives hold, read back from them."""
+    records = warc.archive_pages(read_table(spark, tables_dir, "pages"), f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of tokens of every document, with digests of its token ids and of the text decoded from them."""
+    coded = bpe.encode_and_decode(read_table(spark, tables_dir, "documents"), keep=["doc_id"])
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, verbatim or with other numbers, names and units."""
+    return decontaminate.contaminated(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), ["doc_id"])
+
+
+def address_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict on every page's URL, from the address list or from rules mined from its verdicts."""
+    judged = urls.filter_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"), ADDRESS_LIST)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
