@@ -135,7 +135,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: st
     keyed = docs.select(F.md5(F.col(text).cast("binary")).alias("text_key"), F.col(text).alias("_text"))
     found = template_windows(keyed, "text_key", "_text", allowed).withColumnRenamed("key", "text_key").dropDuplicates(["text_key", "place"])
     met = found.join(items.select("item_id", "window", F.col("place").alias("item_place"), F.col("words").alias("item_words")), "window")
-    met = met.withColumn("shift", F.col("place") - F.col("item_place"))
+    met = stored(met.withColumn("shift", F.col("place") - F.col("item_place")), "benchmark-matches")
     pairs = met.select("text_key", "item_id", "shift", "item_place", F.explode(F.arrays_zip("item_words", "words")).alias("w"))
     placement = ["text_key", "item_id", "shift"]
     clashing = pairs.groupBy(*placement, F.col("w.item_words").alias("value")).agg((F.min("w.words") != F.max("w.words")).alias("clash"), (F.min("w.words") == F.col("value")).alias("same"))
