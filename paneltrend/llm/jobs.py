@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paneltrend.llm import bpe, decontaminate, quality, simhash, urls, warc
+from paneltrend.llm import bpe, decontaminate, extract, language_model, quality, repeats, simhash, toxicity, urls, warc
 from paneltrend.sources.tables import read_table
 
 # The curated address list: (verdict, host, path).
@@ -23,6 +23,13 @@ ADDRESS_LIST = [
     ("block", "net", "/fr/"),
 ]
 
+TOXIC_FROM = 0.7  # score from which a text is called toxic
+
+
+def _fold(count: int) -> Column:
+    """A document's fold, from its id: the same in every run."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(count))
+
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and group of near duplicates of every document: three-word shingles, two bits."""
@@ -61,3 +68,30 @@ def address_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict on every page's URL, from the address list or from rules mined from its verdicts."""
     judged = urls.filter_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"), ADDRESS_LIST)
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page and its length in code points."""
+    texts = extract.main_text(read_table(spark, tables_dir, "pages"), ["page_id", "url"])
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What removing repeated 200-byte strings takes from every document, with a digest of what is left."""
+    cut = repeats.without_repeats(read_table(spark, tables_dir, "documents"), keep=["doc_id"])
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the labels is held out, so its scores can be judged."""
+    docs, held_out = read_table(spark, tables_dir, "documents"), _fold(3) == 1
+    sample = toxicity.fitting_sample(docs.select("doc_id", "text"), read_table(spark, tables_dir, "labels").where(~held_out))
+    scored = toxicity.score_texts(docs, *toxicity.learn(sample), keep=["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a model of nine tenths of them."""
+    held_out = _fold(10) == 0
+    scored = language_model.score_texts(read_table(spark, tables_dir, "documents"), ~held_out, keep=["doc_id"])
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

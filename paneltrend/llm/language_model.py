@@ -27,7 +27,7 @@ from paneltrend.sources.tables import materialize, stored
 VOCABULARY = 1 << 20  # words with their counts in every task (16 MB)
 TOKENS = 3_000_000  # tokens that a partition counts
 ALPHA = 0.1  # added to every word's count
-BUCKETS = 32  # a context seen n times is in bucket log2(n)
+BUCKETS = 64  # a context seen n times is in bucket log2(n) + 1, one never seen in bucket 0
 RATIOS = 512  # classes of how much likelier one estimate makes a token than the other
 END, START = b"\n", b"\t"  # no word holds these characters
 CODE = 5  # bytes of a word pair: two numbers of 20 bits
@@ -81,7 +81,7 @@ class Words:
         return (counts + ALPHA) / (self.total + ALPHA * (self.distinct + 1))
 
     def bucket(self, numbers: np.ndarray) -> np.ndarray:
-        return np.log2(np.maximum(self.counts[numbers], 1)).astype(np.int64)
+        return np.log2(2 * np.maximum(self.counts[numbers], 0.5)).astype(np.int64)
 
 
 def _packed(codes: np.ndarray) -> bytes:

@@ -295,12 +295,13 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     return settled.unionByName(sorted_out).unionByName(counted)
 
 
-def without_repeats(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+def without_repeats(docs: DataFrame, text: str = "text", keep: list[str] | None = None, as_text: bool = False) -> DataFrame:
     """The ``keep`` columns (default: all but the text), ``kept`` (the bytes left), ``n_bytes``,
     ``n_removed`` and ``n_spans`` (runs removed).
 
     Strings are judged on the input, all copies of a repeated passage go, and none spans two
-    documents. Null and empty texts stay empty. Cuts may fall inside a character, hence bytes.
+    documents. Null and empty texts stay empty. Cuts may fall inside a character, hence bytes; with
+    ``as_text`` what is left comes as a string without such broken characters.
     """
     own = ("kept", "n_bytes", "n_removed", "n_spans")
     keep = [c for c in (keep if keep is not None else [c for c in docs.columns if c != text]) if c not in own]
@@ -318,9 +319,11 @@ def without_repeats(docs: DataFrame, text: str = "text", keep: list[str] | None
                         left.append(data[end:first])
                     removed += max(0, last - max(first, end))
                     end = max(end, last)
-                out.append((b"".join([*left, data[end:]]), len(data), removed, runs))
-            columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), [pa.binary(), *[pa.int64()] * 3], strict=True)] if out else [pa.array([], t) for t in [pa.binary(), *[pa.int64()] * 3]]
+                kept = b"".join([*left, data[end:]])
+                out.append((kept.decode("utf-8", "ignore") if as_text else kept, len(data), removed, runs))
+            types = [pa.string() if as_text else pa.binary(), *[pa.int64()] * 3]
+            columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True) if out else [[]] * 4, types, strict=True)]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in keep), *columns], [*keep, *own])
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema]
-    return texts.join(merged, "text_key", "left").mapInArrow(cut, ", ".join([*fields, "kept binary, n_bytes long, n_removed long, n_spans long"]))
+    return texts.join(merged, "text_key", "left").mapInArrow(cut, ", ".join([*fields, f"kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long"]))

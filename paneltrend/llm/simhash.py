@@ -216,16 +216,19 @@ def simhash_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """Each row of ``docs`` with its fingerprint and its group of near duplicates.
 
     Returns the ``keep`` columns (default: the id), ``fp`` (signed long), ``fingerprint`` (16 hex
-    digits) and ``component_id``, the least id reachable over links of at most ``max_bits`` bits. Texts
+    digits), ``component_id``, the least id reachable over links of at most ``max_bits`` bits, and
+    ``is_first``, true for one row of each group: the first with that id. Texts
     without words, empty or null, have fingerprint zero and are linked like others. Rows with equal
     ids stay apart; a null id never names a group unless all its ids are null.
     """
-    keep = [c for c in (keep or [doc_id]) if c not in ("fp", "fingerprint", "component_id")]
+    keep = [c for c in (keep or [doc_id]) if c not in ("fp", "fingerprint", "component_id", "is_first")]
     carried = list(dict.fromkeys([doc_id, *keep]))
-    rows = stored(with_fingerprints(docs, text, shingle, carried), "fingerprints")
-    prints = materialize(rows.groupBy("fp").agg(F.min(doc_id).alias("_least")))
+    numbered = with_fingerprints(docs, text, shingle, carried).withColumn("_row", F.monotonically_increasing_id())
+    rows = stored(numbered, "fingerprints")
+    prints = materialize(rows.groupBy("fp").agg(F.min(F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), "_row")).alias("_least")))
     components = connected_components(close_pairs(prints, max_bits))
     grouped = prints.join(components.withColumnRenamed("node", "fp"), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-    named = grouped.groupBy("component").agg(F.min("_least").alias("component_id"))
-    by_print = grouped.join(named, "component").select("fp", "component_id")
-    return rows.join(by_print, "fp").select(*keep, "fp", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+    named = grouped.groupBy("component").agg(F.min("_least").alias("first"))
+    by_print = grouped.join(named, "component").select("fp", "first")
+    digits = F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint")
+    return rows.join(by_print, "fp").select(*keep, "fp", digits, F.col("first.id").alias("component_id"), (F.col("first._row") == F.col("_row")).alias("is_first"))
