@@ -305,7 +305,7 @@ def without_repeats(docs: DataFrame, text: str = "text", keep: list[str] | None
     """
     own = ("kept", "n_bytes", "n_removed", "n_spans")
     keep = [c for c in (keep if keep is not None else [c for c in docs.columns if c != text]) if c not in own]
-    texts = docs.select(F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("_bytes"), *keep).withColumn("text_key", F.unhex(F.md5("_bytes")))
+    texts = docs.select(F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("_bytes"), *keep).withColumn("text_key", F.coalesce(F.unhex(F.md5("_bytes")), F.lit(b"")))  # never null, so both joins share one shuffle of the texts
     merged = repeated_spans(texts).groupBy("text_key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
