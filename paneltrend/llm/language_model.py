@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from paneltrend.sources.tables import materialize, stored
 
-VOCABULARY = 1 << 20  # words with their counts in every task (16 MB)
+VOCABULARY = 1 << 18  # words with their counts in every task (4 MB)
 TOKENS = 3_000_000  # tokens that a partition counts
 ALPHA = 0.1  # added to every word's count
 BUCKETS = 64  # a context seen n times is in bucket log2(n) + 1, one never seen in bucket 0
