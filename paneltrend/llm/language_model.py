@@ -120,7 +120,7 @@ def deal(texts: DataFrame, words, parts: int) -> DataFrame:
                 before = np.append(start, number[:-1])
                 before[np.cumsum(sizes) - sizes] = start
                 frequent = number >= 0
-                base = np.bincount(owner[frequent], np.log10(table.share(table.counts[number[frequent]])), len(split))
+                base = np.bincount(owner[frequent], np.log10(table.share(table.counts[number[frequent]])), len(split)).astype(float)
                 rows = (uuid.uuid4().int >> 65 & ~0xFFFFFF) + np.arange(len(split))
                 about = pa.RecordBatch.from_arrays(
                     [pa.array(rows), batch["text_key"], pa.array(sizes), pa.array(np.bincount(owner[frequent], minlength=len(split))), pa.array(base)], ["row", "text_key", "n_tokens", "n_known", "base"]
@@ -246,9 +246,9 @@ def score_texts(docs: DataFrame, trained: Column, text: str = "text", keep: list
         chance = weight * part.pair_count / np.maximum(context, 1) + (1 - weight) * table.share(table.counts[part.word])
         n = len(part.rows)
         base = np.log10(table.share(part.rare_count))
-        score = np.bincount(part.pair_row, np.log10(chance), n) + np.bincount(part.rare_row, base + np.log10(1 - weights[part.rare_bucket]), n)
-        rare = [np.bincount(part.rare_row, v, n) for v in (base, part.rare_count > 0)]
-        yield pa.RecordBatch.from_arrays([pa.array(part.rows), pa.array(score), pa.array(rare[0]), pa.array(rare[1].astype(np.int64))], ["row", "score", "base", "known"])
+        score = 0.0 + np.bincount(part.pair_row, np.log10(chance), n) + np.bincount(part.rare_row, base + np.log10(1 - weights[part.rare_bucket]), n)
+        rare = [0.0 + np.bincount(part.rare_row, v, n) for v in (base, part.rare_count > 0)]
+        yield pa.RecordBatch.from_arrays([pa.array(part.rows), pa.array(score, pa.float64()), pa.array(rare[0], pa.float64()), pa.array(rare[1].astype(np.int64))], ["row", "score", "base", "known"])
 
     def measures(batches):
         for batch in batches:
