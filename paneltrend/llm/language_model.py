@@ -108,7 +108,7 @@ def deal(texts: DataFrame, words, parts: int) -> DataFrame:
         table, known = words.value, {}
         start = len(table.words) + 1
         for whole in batches:
-            for batch in (whole.slice(i, 5000) for i in range(0, len(whole), 5000)):
+            for batch in (whole.slice(i, 1000) for i in range(0, len(whole), 1000)):
                 if len(known) > 2 * VOCABULARY:
                     known = {}
                 split = [tokens(t.as_py()) for t in batch["_bytes"]]
@@ -135,8 +135,7 @@ def deal(texts: DataFrame, words, parts: int) -> DataFrame:
                 order = np.argsort(part, kind="stable")
                 pair_parts, pair_codes, pair_owner = part[order], codes[order], owner[frequent][order]
                 flat = np.flatnonzero(~frequent)
-                texts_flat = [w for s in split for w in s] if len(flat) else []
-                hashes = np.fromiter((word_hash(texts_flat[i]) for i in flat.tolist()), np.int64, len(flat))
+                hashes = np.fromiter((word_hash(w) for s in split for w in s if known[w] < 0), np.int64, len(flat))
                 part = _part(hashes, parts)
                 order = np.argsort(part, kind="stable")
                 rare_parts, rare, rare_owner = part[order], hashes[order], owner[flat][order]
