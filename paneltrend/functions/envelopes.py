@@ -16,8 +16,8 @@ def _col(c: Column | str) -> Column:
 
 
 def decode_utf8(value: Column | str) -> Column:
-    """Bytes to text as UTF-8."""
-    return F.decode(_col(value), "UTF-8")
+    """Bytes to text as UTF-8, null when they are not valid UTF-8 (such as a record cut inside a letter)."""
+    return F.try_validate_utf8(_col(value).cast("string"))
 
 
 def parse_json_text(text: Column | str) -> Column:
@@ -27,7 +27,7 @@ def parse_json_text(text: Column | str) -> Column:
 
 def is_json_object(text: Column | str, parsed: Column | str) -> Column:
     """True when ``text`` parsed (into ``parsed``) and is a JSON object."""
-    return _col(parsed).isNotNull() & F.ltrim(_col(text)).startswith("{")
+    return _col(parsed).isNotNull() & _col(text).rlike(r"^[ \t\r\n]*\{")
 
 
 def _message(parsed: Column | str) -> Column:

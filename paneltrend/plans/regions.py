@@ -9,9 +9,6 @@ from paneltrend.operators import geo, reports
 from paneltrend.plans.inputs import stats
 from paneltrend.sources.tables import read_table
 
-# Shapes carry kilobytes of coordinates each; only this many rows may be broadcast to a join.
-BROADCAST_SHAPES_LIMIT = 100_000
-
 
 def _shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "region_shapes")
@@ -30,17 +27,9 @@ def regions_in_view(
     return geo.regions_in_view(shaped, bbox).select("istat_id", "min_lon", "min_lat", "max_lon", "max_lat")
 
 
-def _labels(shapes: DataFrame) -> DataFrame:
-    """Shape codes and labels, broadcast to the join when their row count is proven small."""
-    labels = shapes.select("istat_id", "label_it")
-    if labels.count() <= BROADCAST_SHAPES_LIMIT:
-        return F.broadcast(labels)
-    return labels
-
-
 def _region_map(spark: SparkSession, tables_dir: str, shapes: DataFrame, how: str) -> DataFrame:
     counts = reports.region_counts(stats(spark, tables_dir))
-    return geo.join_regions(_labels(shapes), counts, how).select("istat_id", "label_it", "doc_count")
+    return geo.join_regions(shapes.select("istat_id", "label_it"), counts, how).select("istat_id", "label_it", "doc_count")
 
 
 def join_regions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paneltrend.functions.dates import epoch_seconds as epoch_seconds_of
@@ -85,6 +85,23 @@ def chronological(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.chronological(reports.rows_per_day(stats(spark, tables_dir)))
 
 
+def region_series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of calendar days without a stored row between a region's first and last stored day.
+
+    Re-sent days are folded to one before the window, so a region's window holds one row per
+    calendar day at most.
+    """
+    days = read_table(spark, tables_dir, "stats_history").select("region", F.to_date("date").alias("day")).distinct()
+    following = F.lead("day").over(Window.partitionBy("region").orderBy("day"))
+    gaps = days.withColumn("next", following).where(F.datediff("next", "day") > 1)
+    return gaps.select(
+        "region",
+        F.date_add("day", 1).alias("gap_start"),
+        F.date_sub("next", 1).alias("gap_end"),
+        (F.datediff("next", "day") - 1).cast("long").alias("n_days"),
+    )
+
+
 def resent_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Region-days stored more than once, with copies and distinct versions."""
     return reports.resent_days(stats(spark, tables_dir))

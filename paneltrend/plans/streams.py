@@ -52,7 +52,7 @@ def stream_dedup_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream topic records keeping only the first arrival of each region-day."""
     work = work_dir(spark, "first-arrivals")
     _drain(jobs.run_first_arrival_stream(_topic_stream(spark, tables_dir), f"{work}/first", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/first").drop("batch_id")
+    return spark.read.parquet(f"{work}/first").drop("stream_id", "batch_id")
 
 
 def trend_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def trend_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         _topic_stream(spark, tables_dir), stored, f"{work}/stats", f"{work}/checkpoint", rejects=f"{work}/rejects"
     )
     _drain(query)
-    return read_batches(spark, f"{work}/stats", STATS_SCHEMA).drop("batch_id")
+    return read_batches(spark, f"{work}/stats", STATS_SCHEMA).drop("stream_id", "batch_id")
 
 
 def landing_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:

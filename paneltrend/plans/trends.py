@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paneltrend.operators import regression, trend
 from paneltrend.operators.csvcells import explode_csv
 from paneltrend.operators.history import keep_first_arrival
-from paneltrend.operators.panel import line_reject_reason, missing_header_column, to_panel
+from paneltrend.operators.panel import PANEL_COLUMNS, line_reject_reason, missing_header_column, typed_panel_columns
 from paneltrend.plans.inputs import history_days, stats
 from paneltrend.schema import MEASURES, PREDICTED, STATS_COLUMNS
 from paneltrend.sources.bulletins import split_fetch_results
@@ -94,11 +97,11 @@ def parsed_bulletins(bulletins: DataFrame) -> DataFrame:
     ok = bulletins.where(F.col("status") == 200)
     rows = explode_csv(ok, "body", ["fetch_id", "fetched_at"], header_col="_header")
     reason = F.when(missing_header_column(F.col("_header")), F.lit("missing_column")).otherwise(line_reject_reason())
-    marked = rows.select("*", reason.alias("reason"))
-    typed = to_panel(marked, keep=["fetch_id", "fetched_at", "row_no", "reason"]).where(F.col("reason").isNull())
-    bad = marked.where(F.col("reason").isNotNull()).select("fetch_id", "fetched_at", "row_no", "reason")
-    bad = bad.select(*[F.col(c) if c in bad.columns else F.lit(None).cast(t).alias(c) for c, t in typed.dtypes])
-    return typed.unionByName(bad)
+    typed = rows.select("fetch_id", "fetched_at", "row_no", reason.alias("reason"), *typed_panel_columns())
+    complete = reduce(and_, [F.col(c).isNotNull() for c in PANEL_COLUMNS])
+    rejected = F.col("reason").isNotNull()
+    shown = [F.when(~rejected, F.col(c)).alias(c) for c in PANEL_COLUMNS]
+    return typed.where(rejected | complete).select("fetch_id", "fetched_at", "row_no", "reason", *shown)
 
 
 def score_parsed(lines: DataFrame) -> DataFrame:

@@ -25,26 +25,32 @@ def skip_empty(batch_fn: BatchFn) -> BatchFn:
     return run
 
 
-def batch_path(table: str, batch_id: int) -> str:
-    """The folder of one micro-batch's output in a table partitioned by ``batch_id``."""
-    return f"{table}/batch_id={batch_id}"
+def stream_id(spark: SparkSession) -> str:
+    """Id of the stream whose micro-batch runs now; it lives as long as the stream's checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Replace the output of ``batch_id`` in ``table`` (a retry overwrites, never duplicates)."""
-    df.write.mode("overwrite").parquet(batch_path(table, batch_id))
+    """Write a micro-batch's output to its own folder of ``table``, named by stream and batch.
+
+    A retry replaces that batch's rows. A stream with a new checkpoint counts its batches from zero
+    again, but has a new id, so it never touches rows stored before.
+    """
+    df.write.mode("overwrite").parquet(f"{table}/stream_id={stream_id(df.sparkSession)}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """Rows written so far to a per-batch table, optionally only batches before ``before``.
+def read_batches(spark: SparkSession, table: str, schema: T.StructType, retried: int | None = None) -> DataFrame:
+    """Rows written so far to a per-batch table, without those of the current stream's batch ``retried``.
 
-    A table that does not exist yet reads as empty.
+    A table that does not exist yet reads as empty; any other failure to read is raised.
     """
-    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType(), True)])
+    full = T.StructType([*schema.fields, T.StructField("stream_id", T.StringType()), T.StructField("batch_id", T.LongType())])
     try:
         df = spark.read.schema(full).parquet(table)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
-    if before is not None:
-        df = df.where(F.col("batch_id") < F.lit(before))
+    if retried is not None:
+        df = df.where((F.col("stream_id") != stream_id(spark)) | (F.col("batch_id") != retried))
     return df

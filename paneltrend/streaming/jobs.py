@@ -22,8 +22,6 @@ from paneltrend.sources.tables import materialize
 from paneltrend.sources.topic import topic_records
 
 _PANEL_STATS = [c for c in STATS_COLUMNS if c not in PREDICTED]
-# Above this many (region, date) keys a batch is not broadcast to probe stored days.
-BROADCAST_KEYS_LIMIT = 2_000_000
 
 
 def _start(stream: DataFrame, checkpoint: str, batch_fn, trigger: dict | None) -> StreamingQuery:
@@ -51,12 +49,11 @@ def run_copy_stream(records: DataFrame, sink: str, checkpoint: str, trigger: dic
 def _drop_known(batch: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Batch rows whose (region, date) is not among ``stored_keys``.
 
-    The batch's keys, broadcast when their count is proven small, probe the
-    stored keys with a semi-join; only matches travel back to the anti-join.
+    The batch's keys probe the stored keys with a semi-join; only matches travel
+    back to the anti-join.
     """
     keys = batch.select("region", "date").distinct()
-    probe = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS_LIMIT else keys
-    found = stored_keys.select("region", "date").join(probe, ["region", "date"], "left_semi")
+    found = stored_keys.select("region", "date").join(keys, ["region", "date"], "left_semi")
     return batch.join(found, ["region", "date"], "left_anti")
 
 
@@ -78,7 +75,7 @@ def run_first_arrival_stream(records: DataFrame, sink: str, checkpoint: str, tri
         spark = batch.sparkSession
         panel = topic_panel(batch)
         first = history.keep_first_arrival(panel, TOPIC_ARRIVAL)
-        kept = read_batches(spark, sink, schema, before=batch_id)
+        kept = read_batches(spark, sink, schema, retried=batch_id)
         fresh = _drop_known(first, kept)
         write_batch(fresh.select(*schema.fieldNames()), sink, batch_id)
 
@@ -124,7 +121,7 @@ def run_trend_stream(
         batch = batch.persist()
         if rejects:
             write_batch(topic_rejects(batch), rejects, batch_id)
-        written = read_batches(spark, sink, STATS_SCHEMA, before=batch_id).select(*_PANEL_STATS)
+        written = read_batches(spark, sink, STATS_SCHEMA, retried=batch_id).select(*_PANEL_STATS)
         history_now = stored.select(*_PANEL_STATS).unionByName(written)
         scored, rows = score_batch(spark, batch, history_now)
         write_batch(scored, sink, batch_id)
@@ -160,7 +157,7 @@ def run_ingest_stream(
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         unique = batch.dropDuplicates(["path", "line_no"])
-        done = read_batches(spark, ledger, ledger_schema, before=batch_id).select("path", "line_no")
+        done = read_batches(spark, ledger, ledger_schema, retried=batch_id).select("path", "line_no")
         fresh = unique.join(done, ["path", "line_no"], "left_anti")
         typed = events.typed_events(fresh, ["path", "line_no"])
         files = events.split_bundle(typed, ["path", "line_no"])

@@ -156,3 +156,25 @@ def test_ingest_publishes_each_line_once(spark):
     assert sorted(e["message"] for e in envelopes) == ["m1", "m2", "m3"]
     assert all(set(e) == {"message", "uuid"} and e["uuid"] == r["k"] != "old" for e, r in zip(envelopes, out))
     assert len({e["uuid"] for e in envelopes}) == 3
+
+
+def test_new_checkpoint_keeps_stored_rows(spark):
+    """A stream that starts anew over an existing table adds new days and leaves stored ones alone."""
+    first = _topic_folder(spark, [[_record(_csv(0, 10), 0)], [_record(_csv(1, 20), 1)]])
+    work, _, before = _run(spark, first, _empty_history(spark))
+    again = _topic_folder(spark, [[_record(_csv(0, 99), 2)], [_record(_csv(2, 30), 3)]])
+    source = read_topic(spark, path=again + "/*", max_per_trigger=1)
+    jobs.run_trend_stream(source, _empty_history(spark), f"{work}/stats", f"{work}/other").awaitTermination()
+    rows = read_batches(spark, f"{work}/stats", STATS_SCHEMA).collect()
+    assert {r for r in rows if r["date"] < DAY0 + dt.timedelta(days=2)} == set(before)
+    assert sorted((r["date"] - DAY0).days for r in rows) == [0, 1, 2]
+
+
+def test_record_cut_inside_a_letter_is_rejected(spark):
+    """The broken bytes are made up: an envelope that ends in the middle of an accented letter."""
+    cut = list(_record("é", 0))
+    cut[1] = b'{"message": "\xc3'
+    folder = _topic_folder(spark, [[tuple(cut)], [_record(_csv(0, 10), 1)]])
+    work, fits, _ = _run(spark, folder, _empty_history(spark))
+    assert fits == {0: 10}
+    assert [r["reason"] for r in spark.read.parquet(f"{work}/rejects").collect()] == ["invalid_json"]
