@@ -6,19 +6,20 @@ weight, learned by expectation-maximisation on counts from which the judged toke
 
 Word counts of the VOCABULARY most frequent words go to every task, a table of fixed size; they are
 the model's contexts. Word pairs, and words outside that table, are dealt to partitions by a hash.
-There they are counted exactly, and each partition adds up its share of every text's score.
+There they are counted exactly, and each partition adds up its share of every text's score. The shares
+of a batch of texts travel together, and are added up batch by batch.
 """
 
 from __future__ import annotations
 
 import math
-import uuid
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,21 +95,26 @@ def _unpacked(data: bytes) -> np.ndarray:
     return wide.view("<i8").ravel()
 
 
-DEALT = "part int, rows binary, trained binary, pairs binary, n_pairs binary, rare binary, before binary, n_rare binary"
-TEXTS = "row long, text_key binary, n_tokens long, n_known long, base double"
+BATCH = 1000  # texts that are dealt, and have their shares added up, at once
+DEALT = "part int, batch long, about binary, rows binary, trained binary, pairs binary, n_pairs binary, rare binary, before binary, n_rare binary"
+COUNTED = [f.split()[0] for f in DEALT.split(", ") if "about" not in f]
+SHARES = "part int, batch long, about binary, rows binary, score binary, base binary, known binary"
+TEXTS = "text_key binary, n_tokens long, n_known long, base_score double, score double"
 
 
 def deal(texts: DataFrame, words, parts: int) -> DataFrame:
     """Each batch's texts, cut into a row per partition: word pairs and rare words in text order.
 
-    Rows with part -1 carry the measures of the texts themselves, in ``rows`` as Arrow data.
+    One more row per batch carries the measures of the texts themselves, in ``about`` as Arrow data.
+    Batches are numbered by task and order, so a task that runs again gives the same numbers.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, known = words.value, {}
-        start = len(table.words) + 1
+        start, name = len(table.words) + 1, TaskContext.get().partitionId() << 32
         for whole in batches:
-            for batch in (whole.slice(i, 1000) for i in range(0, len(whole), 1000)):
+            for batch in (whole.slice(i, BATCH) for i in range(0, len(whole), BATCH)):
+                name += 1
                 if len(known) > 2 * VOCABULARY:
                     known = {}
                 split = [tokens(t.as_py()) for t in batch["_bytes"]]
@@ -121,10 +127,7 @@ def deal(texts: DataFrame, words, parts: int) -> DataFrame:
                 before[np.cumsum(sizes) - sizes] = start
                 frequent = number >= 0
                 base = np.bincount(owner[frequent], np.log10(table.share(table.counts[number[frequent]])), len(split)).astype(float)
-                rows = (uuid.uuid4().int >> 65 & ~0xFFFFFF) + np.arange(len(split))
-                about = pa.RecordBatch.from_arrays(
-                    [pa.array(rows), batch["text_key"], pa.array(sizes), pa.array(np.bincount(owner[frequent], minlength=len(split))), pa.array(base)], ["row", "text_key", "n_tokens", "n_known", "base"]
-                )
+                about = pa.RecordBatch.from_arrays([batch["text_key"], pa.array(sizes), pa.array(np.bincount(owner[frequent], minlength=len(split))), pa.array(base)], ["text_key", "n_tokens", "n_known", "base"])
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, about.schema) as stream:
                     stream.write_batch(about)
@@ -141,7 +144,7 @@ def deal(texts: DataFrame, words, parts: int) -> DataFrame:
                 rare_parts, rare, rare_owner = part[order], hashes[order], owner[flat][order]
                 context = table.bucket(np.where(before >= 0, before, start - 1)[flat][order]).astype(np.uint8)
                 trained = batch["trained"].to_numpy(zero_copy_only=False)
-                out = [(-1, sink.getvalue().to_pybytes(), b"", b"", b"", b"", b"", b"")]
+                out = [(name % parts, name, sink.getvalue().to_pybytes(), *[b""] * 7)]
                 pair_cut, rare_cut = (np.searchsorted(p, np.arange(parts + 1)) for p in (pair_parts, rare_parts))
                 for p in range(parts):
                     a, b, c, d = pair_cut[p], pair_cut[p + 1], rare_cut[p], rare_cut[p + 1]
@@ -149,9 +152,9 @@ def deal(texts: DataFrame, words, parts: int) -> DataFrame:
                         continue
                     n_pairs, n_rare = np.bincount(pair_owner[a:b], minlength=len(split)), np.bincount(rare_owner[c:d], minlength=len(split))
                     at = np.flatnonzero(n_pairs + n_rare)
-                    out.append((p, rows[at].tobytes(), trained[at].tobytes(), _packed(pair_codes[a:b]), n_pairs[at].astype(np.int32).tobytes(), rare[c:d].tobytes(), context[c:d].tobytes(), n_rare[at].astype(np.int32).tobytes()))
+                    out.append((p, name, None, at.astype(np.int32).tobytes(), trained[at].tobytes(), _packed(pair_codes[a:b]), n_pairs[at].astype(np.int32).tobytes(), rare[c:d].tobytes(), context[c:d].tobytes(), n_rare[at].astype(np.int32).tobytes()))
                 columns = zip(*out, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int32(), *[pa.binary()] * 7], strict=True)], [f.split()[0] for f in DEALT.split(", ")])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int32(), pa.int64(), *[pa.binary()] * 8], strict=True)], [f.split()[0] for f in DEALT.split(", ")])
 
     return texts.mapInArrow(run, DEALT)
 
@@ -162,22 +165,27 @@ def _part(keys: np.ndarray, parts: int) -> np.ndarray:
 
 
 class Part:
-    """One partition's pairs and rare words with their counts in the training texts."""
+    """One partition's pairs and rare words with their counts in the training texts.
+
+    ``names`` are the part and batch of each row dealt to it, ``cuts`` where each begins in ``rows``.
+    """
 
     def __init__(self, batches: Iterator[pa.RecordBatch], table: Words):
-        columns: list[list[bytes]] = [[] for _ in range(8)]
+        columns: dict[str, list] = {c: [] for c in COUNTED}
         for batch in batches:
-            for column, values in zip(columns, batch.columns, strict=True):
-                column += values.to_pylist()
-        read = lambda i, kind: np.frombuffer(b"".join(columns[i]), kind)
-        rows, trained = read(1, np.int64), read(2, np.bool_)
-        n_pairs, n_rare = read(4, np.int32), read(7, np.int32)
+            for c in COUNTED:
+                columns[c] += batch[c].to_pylist()
+        self.names = columns["part"], columns["batch"]
+        self.cuts = np.cumsum([0, *(len(r) // 4 for r in columns["rows"])])
+        read = lambda c, kind: np.frombuffer(b"".join(columns.pop(c)), kind)
+        rows, trained = read("rows", np.int32), read("trained", np.bool_)
+        n_pairs, n_rare = read("n_pairs", np.int32), read("n_rare", np.int32)
         self.rows, self.table = rows, table
         self.pair_row, self.rare_row = (np.repeat(np.arange(len(rows)), n) for n in (n_pairs, n_rare))
-        codes, self.rare_bucket = _unpacked(b"".join(columns[3])), read(6, np.uint8).astype(np.int64)
+        codes, self.rare_bucket = _unpacked(b"".join(columns.pop("pairs"))), read("before", np.uint8).astype(np.int64)
         self.pair_trained = trained[self.pair_row]
         self.pair_count = self._counts(codes, self.pair_trained)
-        self.rare_count = self._counts(read(5, np.int64), trained[self.rare_row])
+        self.rare_count = self._counts(read("rare", np.int64), trained[self.rare_row])
         self.context, self.word = codes >> 20, codes & ((1 << 20) - 1)
 
     @staticmethod
@@ -207,12 +215,25 @@ def mixing_weights(classes: np.ndarray, rounds: int = 100) -> np.ndarray:
     return weights.ravel()
 
 
+def added_up(shares: pa.Table) -> pa.Table:
+    """Measures and scores of one batch's texts, from the shares that the partitions found."""
+    shares = shares.sort_by("part")  # so that sums come out alike in every run
+    about = next(a for a in shares["about"].to_pylist() if a is not None)
+    texts = pa.ipc.open_stream(about).read_all()
+    read = lambda c, kind: np.frombuffer(b"".join(v for v in shares[c].to_pylist() if v), kind)
+    rows = read("rows", np.int32)
+    score, base, known = (0.0 + np.bincount(rows, read(c, np.float64), len(texts)) for c in ("score", "base", "known"))
+    columns = [texts["text_key"], texts["n_tokens"], pa.array(texts["n_known"].to_numpy() + known.astype(np.int64)), pa.array(texts["base"].to_numpy() + base), pa.array(score)]
+    return pa.table(columns, [f.split()[0] for f in TEXTS.split(", ")])
+
+
 def score_texts(docs: DataFrame, trained: Column, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """The ``keep`` columns (default: all) with each whole text's scores under a model of the rows where ``trained``.
 
     Adds n_tokens, n_known (tokens that occur in the training texts), train_tokens, base_score (log10
     probability by smoothed word shares) and score (by the mixed model). A null or empty text is its
     end token alone. Equal texts score alike; without training texts the score is that of unseen words.
+    Read ``docs`` from a table, so that a lost task finds its rows in the same order when it runs again.
     """
     own = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     keep = [c for c in (docs.columns if keep is None else keep) if c not in own]
@@ -224,7 +245,7 @@ def score_texts(docs: DataFrame, trained: Column, text: str = "text", keep: list
     words = docs.sparkSession.sparkContext.broadcast(Words(top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64), total, distinct, texts))
 
     parts = max(1, math.ceil(total / TOKENS))
-    dealt = materialize(deal(keyed.select("_bytes", "text_key", "trained"), words, parts).repartition(parts + 1, "part"))
+    dealt = materialize(deal(keyed.select("_bytes", "text_key", "trained"), words, parts).repartitionById(parts, "part"))
 
     def classes(batches):
         part = Part(batches, words.value)
@@ -233,7 +254,8 @@ def score_texts(docs: DataFrame, trained: Column, text: str = "text", keep: list
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], ["k", "n"])
 
     histogram = np.zeros(BUCKETS * RATIOS, np.int64)
-    for k, n in dealt.where("part >= 0").mapInArrow(classes, "k long, n long").groupBy("k").agg(F.sum("n")).collect():
+    counted = dealt.where("about IS NULL").select(*COUNTED)
+    for k, n in counted.mapInArrow(classes, "k long, n long").groupBy("k").agg(F.sum("n")).collect():
         histogram[k] = n
     weights = mixing_weights(histogram)
 
@@ -246,15 +268,13 @@ def score_texts(docs: DataFrame, trained: Column, text: str = "text", keep: list
         n = len(part.rows)
         base = np.log10(table.share(part.rare_count))
         score = 0.0 + np.bincount(part.pair_row, np.log10(chance), n) + np.bincount(part.rare_row, base + np.log10(1 - weights[part.rare_bucket]), n)
-        rare = [0.0 + np.bincount(part.rare_row, v, n) for v in (base, part.rare_count > 0)]
-        yield pa.RecordBatch.from_arrays([pa.array(part.rows), pa.array(score, pa.float64()), pa.array(rare[0], pa.float64()), pa.array(rare[1].astype(np.int64))], ["row", "score", "base", "known"])
-
-    def measures(batches):
-        for batch in batches:
-            for data in batch["rows"]:
-                yield from pa.ipc.open_stream(data.as_py())
-
-    sums = dealt.where("part >= 0").mapInArrow(scored, "row long, score double, base double, known long").groupBy("row").agg(F.sum("score").alias("score"), F.sum("base").alias("more"), F.sum("known").alias("known"))
-    about = dealt.where("part < 0").mapInArrow(measures, TEXTS).join(sums, "row").groupBy("text_key")
-    by_text = about.agg(F.first("n_tokens").alias("n_tokens"), F.first(F.col("n_known") + F.col("known")).alias("n_known"), F.first(F.col("base") + F.col("more")).alias("base_score"), F.first("score").alias("score"))
+        values = [score, *(0.0 + np.bincount(part.rare_row, v, n) for v in (base, part.rare_count > 0))]
+        packed = [[v[a:b].tobytes() for a, b in zip(part.cuts[:-1], part.cuts[1:], strict=True)] for v in (part.rows, *values)]
+        names = [pa.array(v, t) for v, t in zip(part.names, (pa.int32(), pa.int64()), strict=True)]
+        yield pa.RecordBatch.from_arrays([*names, pa.nulls(len(part.cuts) - 1, pa.binary()), *(pa.array(p, pa.binary()) for p in packed)], [f.split()[0] for f in SHARES.split(", ")])
+
+    nothing = [F.lit(None).cast("binary").alias(c) for c in ("rows", "score", "base", "known")]
+    shares = counted.mapInArrow(scored, SHARES).unionByName(dealt.where("about IS NOT NULL").select("part", "batch", "about", *nothing))
+    sums = shares.groupBy("batch").applyInArrow(added_up, TEXTS)
+    by_text = sums.groupBy("text_key").agg(*[F.first(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
     return keyed.select("text_key", *keep).join(by_text, "text_key").select(*keep, "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
