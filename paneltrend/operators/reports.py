@@ -47,3 +47,19 @@ def resent_days(stats: DataFrame) -> DataFrame:
         F.count_distinct(*[F.col(m) for m in MEASURES]).alias("versions"),
     )
     return grouped.where(F.col("copies") > 1)
+
+
+def reconcile(published: DataFrame, stored: DataFrame) -> DataFrame:
+    """Region-days whose stored counts differ from what was published.
+
+    A version is one triple of counts. A day is listed when it has no stored version
+    (``not_stored``), no published one (``not_published``), or a stored one that nobody published
+    (``differs``). Copies are folded before they are shuffled.
+    """
+    side = lambda df, here: df.select("region", "date", *MEASURES, F.lit(here).alias("_stored"))
+    versions = side(published, 0).unionByName(side(stored, 1)).groupBy("region", "date", *MEASURES)
+    versions = versions.agg(F.max(1 - F.col("_stored")).alias("p"), F.max("_stored").alias("s"))
+    days = versions.groupBy("region", "date").agg(F.sum("p").alias("n_published"), F.sum("s").alias("n_stored"), F.sum(F.col("p") * F.col("s")).alias("n_common"))
+    state = F.when(F.col("n_stored") == 0, "not_stored").when(F.col("n_published") == 0, "not_published").otherwise("differs")
+    unsound = days.where((F.col("n_stored") == 0) | (F.col("n_common") < F.col("n_stored")))
+    return unsound.select("region", "date", state.alias("state"), "n_published", "n_stored", "n_common")

@@ -314,3 +314,58 @@ def _score_from_points(
     out = [F.col(c) for c in columns if c not in {f"{prefix}{m}" for m in measures}]
     out += [F.col(f"_q{i}").alias(f"{prefix}{m}") for i, m in enumerate(measures)]
     return fitted.select(*out)
+
+
+def forecast(
+    panel: DataFrame,
+    key: str = "region",
+    day: str = "date",
+    measures: Sequence[str] = MEASURES,
+    ahead: int = 7,
+    lookback: int = LOOKBACK,
+) -> DataFrame:
+    """Each key's latest lines continued over the ``ahead`` days after its last one.
+
+    Adds ``last_date`` and ``forecast_<m>``, clamped and truncated. The lines go through the key's
+    ``lookback`` + 1 latest rows; ``panel`` holds one row per (key, day).
+    """
+    x = day_number(day)
+    latest = panel.withColumn("_rank", F.row_number().over(Window.partitionBy(key).orderBy(F.desc(day)))).where(F.col("_rank") <= lookback + 1)
+    sums = [F.count(F.lit(1)).alias("_n"), F.sum(x).alias("_sx"), F.sum(x * x).alias("_sxx"), F.max(day).alias("last_date")]
+    for i, m in enumerate(measures):
+        sums += [F.sum(m).alias(f"_sy{i}"), F.sum(x * F.col(m)).alias(f"_sxy{i}")]
+    days = F.sequence(F.date_add("last_date", 1), F.date_add("last_date", ahead))
+    coming = latest.groupBy(key).agg(*sums).select("*", F.explode(days).alias(day)).withColumn("_t", x)
+    fitted = _with_fit_columns(coming, "_n", "_sx", "_sxx", "_t", _pairs(measures))
+    return fitted.select(key, day, "last_date", *[F.col(f"_q{i}").alias(f"forecast_{m}") for i, m in enumerate(measures)])
+
+
+def forecast_errors(
+    panel: DataFrame,
+    key: str = "region",
+    day: str = "date",
+    measures: Sequence[str] = MEASURES,
+    ahead: int = 7,
+    lookback: int = LOOKBACK,
+) -> DataFrame:
+    """How far forecasts from every stored day missed the days that followed, by key, measure and horizon.
+
+    Each row's lines are continued to the key's rows up to ``ahead`` days later, at most ``ahead`` of
+    them. ``naive_abs_error`` is the mean miss of repeating the row's own value.
+    """
+    later = Window.partitionBy(key).orderBy(day_number(day)).rangeBetween(1, ahead)
+    actual = F.collect_list(F.struct(F.col(day).alias("date"), *measures)).over(later)
+    pairs = _window_sums(panel, key, day, measures, lookback).withColumn("_all", actual).select("*", F.explode("_all").alias("_later"))
+    pairs = pairs.withColumns({"horizon": F.datediff("_later.date", day), "_t": day_number(F.col("_later.date"))})
+    fitted = _with_fit_columns(pairs, "_n", "_sx", "_sxx", "_t", _pairs(measures))
+    misses = F.array(
+        *[
+            F.struct(F.lit(m).alias("measure"), (F.col(f"_q{i}") - F.col(f"_later.{m}")).alias("error"), F.abs(F.col(m) - F.col(f"_later.{m}")).alias("naive"))
+            for i, m in enumerate(measures)
+        ]
+    )
+    each = fitted.select(key, "horizon", F.explode(misses).alias("_miss")).select(key, "horizon", "_miss.*")
+    n = F.count(F.lit(1))
+    return each.groupBy(key, "measure", "horizon").agg(
+        n.alias("n"), (F.sum("error") / n).alias("mean_error"), (F.sum(F.abs("error")) / n).alias("mean_abs_error"), (F.sum("naive") / n).alias("naive_abs_error")
+    )

@@ -9,7 +9,7 @@ from paneltrend.functions.dates import epoch_seconds as epoch_seconds_of
 from paneltrend.functions.dates import parse_day_text
 from paneltrend.functions.values import clamp_count as clamp_count_of
 from paneltrend.operators import history, panel, reports
-from paneltrend.plans.inputs import stats, topic_panel_table
+from paneltrend.plans.inputs import bulletin_rows, stats, topic_panel_table
 from paneltrend.schema import STATS_SCHEMA
 from paneltrend.sources import stats as stats_table
 from paneltrend.sources.tables import read_table, work_dir
@@ -102,6 +102,12 @@ def region_series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def index_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region-days never stored, stored without a bulletin, or stored with counts nobody published."""
+    published = panel.to_panel(bulletin_rows(spark, tables_dir), keep=[])
+    return reports.reconcile(published, stats(spark, tables_dir))
+
+
 def resent_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Region-days stored more than once, with copies and distinct versions."""
     return reports.resent_days(stats(spark, tables_dir))

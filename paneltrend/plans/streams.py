@@ -83,6 +83,25 @@ def landing_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def stream_batches_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the trend job and report what each micro-batch read, accepted and rejected, and when."""
+    work = work_dir(spark, "batch-report")
+    stored, source = history_days(spark, tables_dir), _topic_stream(spark, tables_dir)
+    _drain(jobs.run_trend_stream(source, stored, f"{work}/stats", f"{work}/checkpoint", rejects=f"{work}/rejects", report=f"{work}/report"))
+    rows = spark.read.parquet(f"{work}/report")
+    return rows.select(F.col("batch_id").cast("long").alias("batch_id"), "records", "accepted", "rejects", "first_at", "last_at")
+
+
+def landing_to_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From landed lines to a new stats table: publish them to the topic, then stream it into scored rows."""
+    work = work_dir(spark, "landing-to-stats")
+    _drain(jobs.run_ingest_stream(_landing_stream(spark, tables_dir), f"{work}/topic", f"{work}/ledger", f"{work}/ingest-checkpoint"))
+    source = subscribe(spark, path=f"{work}/topic/*/*")
+    stored = spark.createDataFrame([], STATS_SCHEMA)
+    _drain(jobs.run_trend_stream(source, stored, f"{work}/scored", f"{work}/trend-checkpoint", rejects=f"{work}/rejects"))
+    return read_batches(spark, f"{work}/scored", STATS_SCHEMA).drop("stream_id", "batch_id")
+
+
 def skip_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the trend job twice on one checkpoint: the second run finds nothing new.
 

@@ -47,6 +47,16 @@ def national_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fitted.select("date", *MEASURES, *PREDICTED)
 
 
+def trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each region's trend over the week after its last stored day."""
+    return trend.forecast(history_days(spark, tables_dir))
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Misses of forecasts one to seven days ahead, next to those of repeating the last value."""
+    return trend.forecast_errors(history_days(spark, tables_dir))
+
+
 def prediction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored predictions that are null or differ from the exact rolling trend.
 

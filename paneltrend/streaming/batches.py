@@ -39,6 +39,11 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/stream_id={stream_id(df.sparkSession)}/batch_id={batch_id}")
 
 
+def count_batch(spark: SparkSession, table: str, batch_id: int) -> int:
+    """Number of rows that the current stream's micro-batch has written to ``table``."""
+    return spark.read.parquet(f"{table}/stream_id={stream_id(spark)}/batch_id={batch_id}").count()
+
+
 def read_batches(spark: SparkSession, table: str, schema: T.StructType, retried: int | None = None) -> DataFrame:
     """Rows written so far to a per-batch table, without those of the current stream's batch ``retried``.
 

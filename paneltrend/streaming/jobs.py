@@ -16,10 +16,10 @@ from paneltrend.operators import events, history, trend
 from paneltrend.operators.arrivals import arrival_levels
 from paneltrend.plans.inputs import TOPIC_ARRIVAL, topic_panel
 from paneltrend.plans.topic import topic_rejects
-from paneltrend.schema import PREDICTED, STATS_COLUMNS, STATS_SCHEMA
-from paneltrend.streaming.batches import read_batches, skip_empty, write_batch
+from paneltrend.schema import PREDICTED, STATS_COLUMNS, STATS_SCHEMA, TOPIC_SCHEMA
+from paneltrend.streaming.batches import count_batch, read_batches, skip_empty, write_batch
 from paneltrend.sources.tables import materialize
-from paneltrend.sources.topic import topic_records
+from paneltrend.sources.topic import topic_records, write_topic
 
 _PANEL_STATS = [c for c in STATS_COLUMNS if c not in PREDICTED]
 
@@ -107,12 +107,15 @@ def run_trend_stream(
     checkpoint: str,
     rejects: str | None = None,
     trigger: dict | None = None,
+    report: str | None = None,
 ) -> StreamingQuery:
     """Micro-batch trend job: decode, parse, skip stored days, fit each measure, append.
 
     ``stored`` is the earlier stats history, one row per (region, date); rows
     this job wrote in earlier batches join it as history. Unreadable records and
     lines go to ``rejects`` instead of stopping the stream. Empty batches write nothing.
+    With ``rejects`` and ``report``, each batch adds a row to ``report``: what it read, accepted and
+    rejected, and the span of append times it covered. A retried batch replaces its row.
     """
 
     @skip_empty
@@ -126,6 +129,10 @@ def run_trend_stream(
         scored, rows = score_batch(spark, batch, history_now)
         write_batch(scored, sink, batch_id)
         rows.unpersist()
+        if rejects and report:
+            counts = [F.lit(count_batch(spark, table, batch_id)).cast("long").alias(name) for name, table in (("accepted", sink), ("rejects", rejects))]
+            span = batch.agg(F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at"))
+            write_batch(span.select("records", *counts, "first_at", "last_at"), report, batch_id)
         batch.unpersist()
 
     return _start(records, checkpoint, batch_fn, trigger)
@@ -141,13 +148,17 @@ def run_ingest_stream(
     checkpoint: str,
     topic: str = "stats",
     trigger: dict | None = None,
+    servers: str | None = None,
 ) -> StreamingQuery:
-    """Landing lines to keyed envelopes on the topic (a Parquet folder here).
+    """Landing lines to keyed envelopes on the topic: Kafka if ``servers`` are given, else a Parquet folder.
 
     Splits bundles, keeps only ``message``, draws a fresh uuid per record and
     publishes ``key`` = uuid bytes, ``value`` = ``{"message", "uuid"}`` JSON.
     A (path, line_no) is published once: the ledger of published lines is
-    anti-joined, so a repeated listing or a restart publishes nothing twice.
+    anti-joined, so a repeated listing or a restart publishes nothing twice. In the
+    folder, offsets rise in the order of path, line and place in the bundle, and from
+    batch to batch, so readers see records in the order they landed. Kafka numbers
+    records itself, and may get a batch twice if the job stops before its ledger is written.
     """
     from pyspark.sql.types import _parse_datatype_string
 
@@ -162,15 +173,22 @@ def run_ingest_stream(
         typed = events.typed_events(fresh, ["path", "line_no"])
         files = events.split_bundle(typed, ["path", "line_no"])
         ided = events.with_uuid(files).persist()
-        published = ided.select(
+        if servers:
+            write_topic(ided.select(*topic_records(F.col("uuid"), envelope_json("message", "uuid"), topic)), topic, servers=servers)
+        else:
+            write_batch(numbered(ided, batch_id), topic_sink, batch_id)
+        write_batch(fresh.select("path", "line_no").distinct(), ledger, batch_id)
+        ided.unpersist()
+
+    def numbered(files: DataFrame, batch_id: int) -> DataFrame:
+        sent = read_batches(files.sparkSession, topic_sink, TOPIC_SCHEMA, retried=batch_id).agg(F.max("offset")).first()[0]
+        first = 0 if sent is None else sent + 1
+        return files.orderBy("path", "line_no", "pos").select(
             *topic_records(F.col("uuid"), envelope_json("message", "uuid"), topic),
             F.lit(0).alias("partition"),
-            F.lit(None).cast("long").alias("offset"),
+            (F.monotonically_increasing_id() + first).alias("offset"),
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )
-        write_batch(published, topic_sink, batch_id)
-        write_batch(fresh.select("path", "line_no").distinct(), ledger, batch_id)
-        ided.unpersist()
 
     return _start(lines, checkpoint, batch_fn, trigger)

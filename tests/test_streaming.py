@@ -178,3 +178,24 @@ def test_record_cut_inside_a_letter_is_rejected(spark):
     work, fits, _ = _run(spark, folder, _empty_history(spark))
     assert fits == {0: 10}
     assert [r["reason"] for r in spark.read.parquet(f"{work}/rejects").collect()] == ["invalid_json"]
+
+
+def test_landed_files_reach_the_trend_in_order(spark):
+    """Landing to topic to trend, over two ingest batches; the first copy of a re-sent day wins. The lines are made up."""
+    lines = [("b.jsonl", 1, _csv(0, 99)), ("a.jsonl", 2, [_csv(1, 20), _csv(1, 25)]), ("a.jsonl", 1, _csv(0, 10))]
+    later = [("0.jsonl", 1, _csv(1, 77)), ("0.jsonl", 2, _csv(2, 60))]
+    folder, work = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="ingest-")
+    schema = "path string, line_no int, received_at timestamp, line string"
+    for i, part in enumerate([lines, later]):
+        rows = [(p, n, dt.datetime(2024, 1, 1), json.dumps({"message": m})) for p, n, m in part]
+        spark.createDataFrame(rows, schema).repartition(3).write.parquet(f"{folder}/p{i}")
+        jobs.run_ingest_stream(spark.readStream.schema(schema).parquet(folder + "/*"), f"{work}/t", f"{work}/l", f"{work}/cp").awaitTermination()
+    records = spark.read.parquet(f"{work}/t").collect()
+    assert len({r["offset"] for r in records}) == len(records) == 6
+    source = read_topic(spark, path=f"{work}/t/*/*")
+    jobs.run_trend_stream(source, _empty_history(spark), f"{work}/s", f"{work}/cp2", rejects=f"{work}/r", report=f"{work}/report").awaitTermination()
+    rows = read_batches(spark, f"{work}/s", STATS_SCHEMA).collect()
+    assert {(r["date"] - DAY0).days: (r["hospitalized"], r["predicted_hospitalized"]) for r in rows} == {0: (10, 10), 1: (20, 20), 2: (60, 55)}
+    (report,) = spark.read.parquet(f"{work}/report").collect()
+    assert (report["records"], report["accepted"], report["rejects"]) == (6, 3, 0)
+    assert report["first_at"] == min(r["timestamp"] for r in records) and report["last_at"] == max(r["timestamp"] for r in records)
