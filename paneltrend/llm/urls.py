@@ -2,7 +2,8 @@
 
 A curated list judges part of the web. Spark's FP-growth finds token combinations that go with its
 verdicts, rules of low support or confidence are pruned, and the rest judge URLs the list leaves
-open. Each rule is filed under its rarest token, so a URL only meets rules that share that token.
+open. Confidence is the share among all pages, so tokens that are also common on open pages prove
+nothing: a list that blocks two languages of a domain doesn't block the whole domain. Each rule is filed under its rarest token, so a URL only meets rules that share that token.
 """
 
 from __future__ import annotations
@@ -45,13 +46,15 @@ def url_tokens(url: str = "url") -> Column:
     return F.sort_array(F.array_distinct(F.concat(pieces(F.col("host"), r"\.", "h:"), pieces(F.col("path"), r"[/._-]", "p:"), pieces(F.regexp_replace(query, "=[^&]*", ""), "&", "q:"))))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.8) -> DataFrame:
+def mine_rules(judged: DataFrame, min_support: float = 0.005, min_confidence: float = 0.8) -> DataFrame:
     """Rules (key, antecedent, verdict, confidence, support) from rows with ``tokens`` and ``verdict``.
 
+    The verdict of a page that the list leaves open is null; such pages lower the confidence of their tokens.
     A rule is dropped when a shorter one with the same verdict is at least as confident. ``key`` is
     the antecedent's rarest token.
     """
-    baskets = labelled.where(F.size("tokens") > 0).select(F.concat("tokens", F.array(F.concat(F.lit("="), "verdict"))).alias("items"))
+    verdicts = F.array_compact(F.array(F.concat(F.lit("="), "verdict")))
+    baskets = judged.where(F.size("tokens") > 0).select(F.concat("tokens", verdicts).alias("items"))
     model = FPGrowth(minSupport=min_support, minConfidence=min_confidence, itemsCol="items").fit(materialize(baskets))
     verdict = F.element_at("consequent", 1)
     rules = materialize(model.associationRules.where(F.startswith(verdict, F.lit("="))).select("antecedent", F.substring(verdict, 2, 9).alias("verdict"), "confidence", "support"))
@@ -71,7 +74,7 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], url: str =
     where none matches. Every row is judged, repeated or null URLs too.
     """
     named = with_address(pages.drop("host", "path", "rule", "verdict"), url).withColumns({"_listed": listed_rule(rules), "_tokens": url_tokens(url)})
-    mined = mine_rules(named.where("_listed IS NOT NULL").select(F.col("_tokens").alias("tokens"), "_listed.verdict"), min_support, min_confidence)
+    mined = mine_rules(named.select(F.col("_tokens").alias("tokens"), "_listed.verdict"), min_support, min_confidence)
     kinds = named.where("_listed IS NULL").select("_tokens").distinct()  # URLs that differ in numbers only are judged once
     best = F.struct("confidence", "support", F.size("antecedent"), "verdict")
     matched = (
