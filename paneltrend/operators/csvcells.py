@@ -3,8 +3,8 @@
 Each document carries its own header, so columns are found by name per
 document. Splitting uses two regular expressions that honour double quotes:
 
-- records: runs of quoted sections or characters other than quote, CR and LF,
-  so a line break inside quotes stays in its record and blank lines vanish;
+- records: runs of quoted sections or characters up to LF or CRLF, so a line
+  break inside quotes and a CR without LF stay in their record and blank lines vanish;
 - fields: each field is preceded by a comma (one is prepended to the record)
   and is either a quoted section with doubled quotes or a run of non-commas.
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from paneltrend.schema import CSV_COLUMNS
 
-RECORD_PATTERN = r'(?:"[^"]*+"|[^"\r\n]++)++'
+RECORD_PATTERN = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n|\z))++'
 FIELD_PATTERN = r',("(?:[^"]|"")*+"|[^,]*+)'
 _BYTE_ORDER_MARK = "^﻿"
 

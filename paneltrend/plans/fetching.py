@@ -80,9 +80,10 @@ def backfill_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.select("run_id", F.explode(backfill_day_range("run_date", "start_date", "end_date")).alias("day"))
 
 
-def _files_by_url(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The earliest status-200 fetch of each file address."""
-    return fetched.successful_files(read_table(spark, tables_dir, "bulletins"), by=["url"])
+def _files_by_url(spark: SparkSession, tables_dir: str, wanted: DataFrame) -> DataFrame:
+    """The earliest status-200 fetch of each file address in ``wanted``; other bodies are never sorted."""
+    fetches = read_table(spark, tables_dir, "bulletins").join(wanted.select("url").distinct(), "url", "left_semi")
+    return fetched.successful_files(fetches, by=["url"])
 
 
 def bundle_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,7 +102,7 @@ def weekly_fetch_bundle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs = read_table(spark, tables_dir, "run_calendar").where(F.col("mode") == "production")
     days = runs.select("run_id", "url_template", F.explode(trailing_week_range("run_date")).alias("day"))
     days = days.select("run_id", "day", dated_path_of("url_template", "day").alias("url"))
-    found = days.join(_files_by_url(spark, tables_dir), "url", "left")
+    found = days.join(_files_by_url(spark, tables_dir, days), "url", "left")
     grouped = found.groupBy("run_id").agg(
         F.collect_list(F.when(F.col("fetch_id").isNotNull(), F.struct(F.col("day"), F.col("body")))).alias("_files"),
         F.array_sort(F.collect_list(F.when(F.col("fetch_id").isNull(), F.col("day")))).alias("missing"),
@@ -126,7 +127,7 @@ def replay_fetch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.explode(backfill_day_range("run_date", "start_date", "end_date")).alias("file_date"),
     )
     days = days.select("run_id", "file_date", dated_path_of("url_template", "file_date").alias("url"))
-    found = days.join(_files_by_url(spark, tables_dir), "url", "left")
+    found = days.join(_files_by_url(spark, tables_dir, days), "url", "left")
     return found.select(
         "run_id", "file_date", "url", F.col("fetch_id").isNotNull().alias("found"), F.col("body").alias("message")
     )
@@ -136,7 +137,8 @@ def write_envelopes(spark: SparkSession, tables_dir: str, servers: str | None =
     """Publish each non-empty status-200 bulletin as a JSON envelope keyed by a fresh uuid.
 
     Repeated fetches of one file are published again. The fetch id travels in a
-    record header; the result is the published records read back from the topic.
+    record header; the result is the published records read back from the topic. With Kafka
+    ``servers``, the same records are published there too, from the folder that keeps them.
     """
     ok = read_table(spark, tables_dir, "bulletins").where((F.col("status") == 200) & (F.length("body") > 0))
     with_ids = ok.select("fetch_id", "body", F.expr("uuid()").alias("uuid"))
@@ -145,8 +147,10 @@ def write_envelopes(spark: SparkSession, tables_dir: str, servers: str | None =
         F.array(F.struct(F.lit("fetch_id").alias("key"), F.encode(F.col("fetch_id").cast("string"), "UTF-8").alias("value"))).alias("headers"),
     )
     target = work_dir(spark, "envelopes")
-    write_topic(records.select("key", "value", "headers"), path=None if servers else target, servers=servers)
+    write_topic(records.select("key", "value", "headers"), path=target)
     published = spark.read.parquet(target)
+    if servers:
+        write_topic(published, servers=servers)
     return published.select(
         F.decode(F.get(F.col("headers"), 0)["value"], "UTF-8").cast("long").alias("fetch_id"),
         F.decode("key", "UTF-8").alias("uuid"),
@@ -228,7 +232,9 @@ _FIELDS = """list_transform(regexp_extract_all(',' || {rec}, ',("(?:[^"]|"")*"|[
 
 EXPLODE_CSV_SQL = """
 WITH docs AS (
-  SELECT fetch_id, regexp_extract_all(regexp_replace(body, '^\\x{FEFF}', ''), '(?:"[^"]*"|[^"\\r\\n]+)+') AS recs
+  SELECT fetch_id, list_filter(list_transform(
+    regexp_extract_all(regexp_replace(body, '^\\x{FEFF}', ''), '(?:"[^"]*"|[^"\\n]+)+'),
+    lambda r: regexp_replace(r, '\\r$', '')), lambda r: r <> '') AS recs
   FROM bulletins WHERE status = 200),
 lines AS (
   SELECT fetch_id, """ + _FIELDS.format(rec="recs[1]") + """ AS header, i

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from paneltrend.functions.envelopes import decode_utf8, message_text, parse_json_text
 from paneltrend.plans.inputs import history_days
 from paneltrend.schema import LANDING_SCHEMA, STATS_SCHEMA
+from paneltrend.sources import tables
 from paneltrend.sources.tables import work_dir
 from paneltrend.sources.topic import read_topic as subscribe
 from paneltrend.streaming import jobs
@@ -28,6 +29,11 @@ def _landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reader.parquet(tables_dir)
 
 
+def _history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored history with one row per region-day, written once: no micro-batch has to aggregate it again."""
+    return tables.stored(history_days(spark, tables_dir), "history-days")
+
+
 def _drain(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -58,7 +64,7 @@ def stream_dedup_first(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trend_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream topic records into scored stats rows appended after the stored history."""
     work = work_dir(spark, "trend-stream")
-    stored = history_days(spark, tables_dir)
+    stored = _history_table(spark, tables_dir)
     query = jobs.run_trend_stream(
         _topic_stream(spark, tables_dir), stored, f"{work}/stats", f"{work}/checkpoint", rejects=f"{work}/rejects"
     )
@@ -86,7 +92,7 @@ def landing_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_batches_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the trend job and report what each micro-batch read, accepted and rejected, and when."""
     work = work_dir(spark, "batch-report")
-    stored, source = history_days(spark, tables_dir), _topic_stream(spark, tables_dir)
+    stored, source = _history_table(spark, tables_dir), _topic_stream(spark, tables_dir)
     _drain(jobs.run_trend_stream(source, stored, f"{work}/stats", f"{work}/checkpoint", rejects=f"{work}/rejects", report=f"{work}/report"))
     rows = spark.read.parquet(f"{work}/report")
     return rows.select(F.col("batch_id").cast("long").alias("batch_id"), "records", "accepted", "rejects", "first_at", "last_at")
@@ -108,7 +114,7 @@ def skip_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns one row per batch folder written; batches without records leave none.
     """
     work = work_dir(spark, "skip-empty")
-    stored = history_days(spark, tables_dir)
+    stored = _history_table(spark, tables_dir)
     for _ in range(2):
         _drain(jobs.run_trend_stream(_topic_stream(spark, tables_dir), stored, f"{work}/stats", f"{work}/checkpoint"))
     written = read_batches(spark, f"{work}/stats", STATS_SCHEMA)

@@ -7,6 +7,7 @@ which is how the jobs are exercised where no broker runs.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,11 +56,24 @@ def topic_records(key_text, envelope_text, topic: str = "stats"):
     ]
 
 
+def next_offset(spark: SparkSession, path: str, topic: str = "stats") -> int:
+    """One more than the largest offset of ``topic`` in a Parquet folder; 0 where it has no records yet."""
+    try:
+        records = spark.read.schema(TOPIC_SCHEMA).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+    largest = records.where(F.col("topic") == topic).agg(F.max("offset")).first()[0]
+    return 0 if largest is None else largest + 1
+
+
 def write_topic(records: DataFrame, topic: str = "stats", servers: str | None = None, path: str | None = None) -> None:
     """Publish records (``key``, ``value``, optional ``headers``) to the topic.
 
     Kafka when ``servers`` are given, else appended to a Parquet folder with the
-    record columns a stream source returns.
+    record columns a stream source returns. Offsets there go on from the topic's largest,
+    so one writer at a time never uses an offset twice.
     """
     extra = ["headers"] if "headers" in records.columns else []
     if servers:
@@ -78,7 +92,7 @@ def write_topic(records: DataFrame, topic: str = "stats", servers: str | None =
         "value",
         F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + next_offset(records.sparkSession, path, topic)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
         *extra,
