@@ -4,10 +4,11 @@ The model mixes two estimates of the next token: how often it followed the word
 often it occurs at all. Contexts are put in buckets by their frequency. Each bucket has its own mixing
 weight, learned by expectation-maximisation on counts from which the judged token itself was deleted.
 
-Word counts of the VOCABULARY most frequent words go to every task, a table of fixed size; they are
-the model's contexts. Word pairs, and words outside that table, are dealt to partitions by a hash.
-There they are counted exactly, and each partition adds up its share of every text's score. The shares
-of a batch of texts travel together, and are added up batch by batch.
+Word counts of the VOCABULARY most frequent words go to every task, a table of fixed size that saves
+work but changes no score. Pairs of such words are dealt to partitions by a hash and counted there. Any
+other word is rare: all its occurrences go to one partition, with the words around them, so its count
+and its pairs are known there. Of two rare words in a row, each partition knows one; what they know
+meets when the shares of a batch of texts are added up.
 """
 
 from __future__ import annotations
@@ -81,8 +82,10 @@ class Words:
         """Smoothed probability of tokens with these counts."""
         return (counts + ALPHA) / (self.total + ALPHA * (self.distinct + 1))
 
-    def bucket(self, numbers: np.ndarray) -> np.ndarray:
-        return np.log2(2 * np.maximum(self.counts[numbers], 0.5)).astype(np.int64)
+
+def bucket(counts: np.ndarray) -> np.ndarray:
+    """Buckets of contexts with these counts."""
+    return np.log2(2 * np.maximum(counts, 0.5)).astype(np.int64)
 
 
 def _packed(codes: np.ndarray) -> bytes:
@@ -96,15 +99,21 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 
 BATCH = 1000  # texts that are dealt, and have their shares added up, at once
-DEALT = "part int, batch long, about binary, rows binary, trained binary, pairs binary, n_pairs binary, rare binary, before binary, n_rare binary"
+DEALT = "part int, batch long, about binary, rows binary, trained binary, pairs binary, n_pairs binary, rare binary, before binary, after binary, next binary, n_rare binary"
 COUNTED = [f.split()[0] for f in DEALT.split(", ") if "about" not in f]
-SHARES = "part int, batch long, about binary, rows binary, score binary, base binary, known binary"
+SHARES = "part int, batch long, about binary, rows binary, score binary, base binary, known binary, asked binary, told binary"
+# Of a rare word after a rare one: its place among the batch's rare words, and what either partition knows.
+ASKED = np.dtype([("at", "<i4"), ("row", "<i4"), ("pair", "<f8"), ("rest", "<f8")])
+TOLD = np.dtype([("at", "<i4"), ("share", "<f8")])
 TEXTS = "text_key binary, n_tokens long, n_known long, base_score double, score double"
 
 
 def deal(texts: DataFrame, words, parts: int) -> DataFrame:
     """Each batch's texts, cut into a row per partition: word pairs and rare words in text order.
 
+    ``before`` and ``after`` a rare word stand the numbers of its neighbours. A rare neighbour has none:
+    ``before`` is then -1 - the word's own place among the batch's rare words, ``after`` -2 - the place of
+    the next word, whose hash is in ``next``. After a text's last token is -1.
     One more row per batch carries the measures of the texts themselves, in ``about`` as Arrow data.
     Batches are numbered by task and order, so a task that runs again gives the same numbers.
     """
@@ -132,19 +141,23 @@ def deal(texts: DataFrame, words, parts: int) -> DataFrame:
                 with pa.ipc.new_stream(sink, about.schema) as stream:
                     stream.write_batch(about)
 
-                # Contexts outside the table have no pairs; a word after them has its own share only.
-                codes = np.where(before >= 0, before, start - 1)[frequent] << 20 | number[frequent]
+                paired = frequent & (before >= 0)
+                codes = before[paired] << 20 | number[paired]
                 part = _part(codes, parts)
                 order = np.argsort(part, kind="stable")
-                pair_parts, pair_codes, pair_owner = part[order], codes[order], owner[frequent][order]
+                pair_parts, pair_codes, pair_owner = part[order], codes[order], owner[paired][order]
                 flat = np.flatnonzero(~frequent)
                 hashes = np.fromiter((word_hash(w) for s in split for w in s if known[w] < 0), np.int64, len(flat))
+                place = np.cumsum(~frequent) - 1
+                after = np.append(np.where(frequent, number, -2 - place)[1:], -1)
+                after[np.cumsum(sizes) - 1] = -1
                 part = _part(hashes, parts)
                 order = np.argsort(part, kind="stable")
                 rare_parts, rare, rare_owner = part[order], hashes[order], owner[flat][order]
-                context = table.bucket(np.where(before >= 0, before, start - 1)[flat][order]).astype(np.uint8)
+                before, after = (v[flat][order].astype(np.int32) for v in (np.where(before >= 0, before, -1 - place), after))
+                following = np.append(hashes, 0)[np.maximum(-2 - after, -1)]
                 trained = batch["trained"].to_numpy(zero_copy_only=False)
-                out = [(name % parts, name, sink.getvalue().to_pybytes(), *[b""] * 7)]
+                out = [(name % parts, name, sink.getvalue().to_pybytes(), *[b""] * 9)]
                 pair_cut, rare_cut = (np.searchsorted(p, np.arange(parts + 1)) for p in (pair_parts, rare_parts))
                 for p in range(parts):
                     a, b, c, d = pair_cut[p], pair_cut[p + 1], rare_cut[p], rare_cut[p + 1]
@@ -152,9 +165,9 @@ def deal(texts: DataFrame, words, parts: int) -> DataFrame:
                         continue
                     n_pairs, n_rare = np.bincount(pair_owner[a:b], minlength=len(split)), np.bincount(rare_owner[c:d], minlength=len(split))
                     at = np.flatnonzero(n_pairs + n_rare)
-                    out.append((p, name, None, at.astype(np.int32).tobytes(), trained[at].tobytes(), _packed(pair_codes[a:b]), n_pairs[at].astype(np.int32).tobytes(), rare[c:d].tobytes(), context[c:d].tobytes(), n_rare[at].astype(np.int32).tobytes()))
+                    out.append((p, name, None, at.astype(np.int32).tobytes(), trained[at].tobytes(), _packed(pair_codes[a:b]), n_pairs[at].astype(np.int32).tobytes(), rare[c:d].tobytes(), before[c:d].tobytes(), after[c:d].tobytes(), following[c:d][after[c:d] < -1].tobytes(), n_rare[at].astype(np.int32).tobytes()))
                 columns = zip(*out, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int32(), pa.int64(), *[pa.binary()] * 8], strict=True)], [f.split()[0] for f in DEALT.split(", ")])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int32(), pa.int64(), *[pa.binary()] * 10], strict=True)], [f.split()[0] for f in DEALT.split(", ")])
 
     return texts.mapInArrow(run, DEALT)
 
@@ -165,9 +178,11 @@ def _part(keys: np.ndarray, parts: int) -> np.ndarray:
 
 
 class Part:
-    """One partition's pairs and rare words with their counts in the training texts.
+    """One partition's tokens with the counts, in the training texts, that judge them.
 
     ``names`` are the part and batch of each row dealt to it, ``cuts`` where each begins in ``rows``.
+    ``row``, ``trained``, ``context``, ``pair`` and ``word`` describe the tokens whose counts are all known
+    here; ``asked_`` those after a rare word that are rare themselves, whose own count is not.
     """
 
     def __init__(self, batches: Iterator[pa.RecordBatch], table: Words):
@@ -181,12 +196,29 @@ class Part:
         rows, trained = read("rows", np.int32), read("trained", np.bool_)
         n_pairs, n_rare = read("n_pairs", np.int32), read("n_rare", np.int32)
         self.rows, self.table = rows, table
-        self.pair_row, self.rare_row = (np.repeat(np.arange(len(rows)), n) for n in (n_pairs, n_rare))
-        codes, self.rare_bucket = _unpacked(b"".join(columns.pop("pairs"))), read("before", np.uint8).astype(np.int64)
-        self.pair_trained = trained[self.pair_row]
-        self.pair_count = self._counts(codes, self.pair_trained)
-        self.rare_count = self._counts(read("rare", np.int64), trained[self.rare_row])
-        self.context, self.word = codes >> 20, codes & ((1 << 20) - 1)
+        pair_row, self.rare_row = (np.repeat(np.arange(len(rows)), n) for n in (n_pairs, n_rare))
+        codes = _unpacked(b"".join(columns.pop("pairs")))
+        rare, before, after, following = read("rare", np.int64), read("before", np.int32), read("after", np.int32), read("next", np.int64)
+        group = np.unique(rare, return_inverse=True)[1]
+        self.rare_count = self._counts(group, trained[self.rare_row])
+
+        led, leads, asks = (np.flatnonzero(v) for v in (before >= 0, after >= 0, after < -1))
+        second = after.astype(np.int64)
+        second[asks] = (1 << 20) + np.unique(following, return_inverse=True)[1]
+        follows = np.flatnonzero(after != -1)
+        pairs = group << 32 | second
+        pair = np.zeros(len(rare), np.int64)
+        pair[follows] = self._counts(pairs[follows], trained[self.rare_row[follows]])
+        self.row = np.concatenate((pair_row, self.rare_row[led], self.rare_row[leads]))
+        self.trained = trained[self.row]
+        self.context = np.concatenate((table.counts[codes >> 20], table.counts[before[led]], self.rare_count[leads]))
+        self.pair = np.concatenate((self._counts(codes, trained[pair_row]), self._counts(group[led] << 32 | before[led], trained[self.rare_row[led]]), pair[leads]))
+        self.word = np.concatenate((table.counts[codes & ((1 << 20) - 1)], self.rare_count[led], table.counts[after[leads]]))
+
+        self.asked_row, self.asked_at, self.asked_word, self.asked_key = self.rare_row[asks], -2 - after[asks], following, pairs[asks]
+        self.asked_trained, self.asked_context, self.asked_pair = trained[self.asked_row], self.rare_count[asks], pair[asks]
+        self.told = np.flatnonzero(before < 0)
+        self.told_at = -1 - before[self.told]
 
     @staticmethod
     def _counts(keys: np.ndarray, trained: np.ndarray) -> np.ndarray:
@@ -195,13 +227,25 @@ class Part:
 
 
 def ratio_classes(part: Part) -> np.ndarray:
-    """Training tokens by context bucket and likelihood ratio of the two estimates, the token deleted."""
-    table, at = part.table, np.flatnonzero(part.pair_trained)
-    context = table.counts[part.context[at]]
-    followed = (part.pair_count[at] - 1) / np.maximum(context - 1, 1)
-    ratio = followed / table.share(table.counts[part.word[at]] - 1)
+    """Training tokens by context bucket and likelihood ratio of the two estimates, the token deleted.
+
+    A pair of rare words that occurs once has ratio 0; others are left to ``asked_pairs``.
+    """
+    at = np.flatnonzero(part.trained)
+    context = part.context[at]
+    followed = (part.pair[at] - 1) / np.maximum(context - 1, 1)
+    ratio = followed / part.table.share(part.word[at] - 1)
     kind = np.where(ratio > 0, np.clip(np.log2(np.maximum(ratio, 1e-30)) * 8 + RATIOS // 2, 1, RATIOS - 1), 0).astype(np.int64)
-    return np.bincount(table.bucket(part.context[at]) * RATIOS + kind, minlength=BUCKETS * RATIOS)
+    once = part.asked_context[part.asked_trained & (part.asked_pair == 1)]
+    return np.bincount(np.concatenate((bucket(context) * RATIOS + kind, bucket(once) * RATIOS)), minlength=BUCKETS * RATIOS)
+
+
+def asked_pairs(part: Part) -> list[np.ndarray]:
+    """Repeated pairs of rare words: first class of the context's bucket, second word, pair estimate, occurrences."""
+    at = np.flatnonzero(part.asked_trained & (part.asked_pair > 1))
+    at = at[np.unique(part.asked_key[at], return_index=True)[1]]
+    context, pair = part.asked_context[at], part.asked_pair[at]
+    return [bucket(context) * RATIOS, part.asked_word[at], (pair - 1) / np.maximum(context - 1, 1), pair]
 
 
 def mixing_weights(classes: np.ndarray, rounds: int = 100) -> np.ndarray:
@@ -223,6 +267,8 @@ def added_up(shares: pa.Table) -> pa.Table:
     read = lambda c, kind: np.frombuffer(b"".join(v for v in shares[c].to_pylist() if v), kind)
     rows = read("rows", np.int32)
     score, base, known = (0.0 + np.bincount(rows, read(c, np.float64), len(texts)) for c in ("score", "base", "known"))
+    asked, told = (np.sort(read(c, kind), order="at") for c, kind in (("asked", ASKED), ("told", TOLD)))
+    score += np.bincount(asked["row"], np.log10(asked["pair"] + asked["rest"] * told["share"]), len(texts))
     columns = [texts["text_key"], texts["n_tokens"], pa.array(texts["n_known"].to_numpy() + known.astype(np.int64)), pa.array(texts["base"].to_numpy() + base), pa.array(score)]
     return pa.table(columns, [f.split()[0] for f in TEXTS.split(", ")])
 
@@ -251,29 +297,42 @@ def score_texts(docs: DataFrame, trained: Column, text: str = "text", keep: list
         part = Part(batches, words.value)
         found = ratio_classes(part)
         at = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], ["k", "n"])
+        names = ["k", "word", "followed", "n"]
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.nulls(len(at), pa.int64()), pa.nulls(len(at), pa.float64()), pa.array(found[at])], names)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in asked_pairs(part)], names)
 
     histogram = np.zeros(BUCKETS * RATIOS, np.int64)
     counted = dealt.where("about IS NULL").select(*COUNTED)
-    for k, n in counted.mapInArrow(classes, "k long, n long").groupBy("k").agg(F.sum("n")).collect():
+    found = counted.mapInArrow(classes, "k long, word long, followed double, n long").groupBy("k", "word", "followed").agg(F.sum("n").alias("n"))
+    found = found.join(counts.select("word", F.col("n").alias("count")), "word", "left")
+    ratio = F.col("followed") * (total + ALPHA * (distinct + 1)) / (F.col("count") - 1 + ALPHA)
+    kind = F.greatest(F.lit(1), F.least(F.lit(RATIOS - 1), F.floor(F.log2(ratio) * 8 + RATIOS // 2)))
+    for k, n in found.groupBy((F.col("k") + F.when(F.col("word").isNull(), 0).otherwise(kind)).alias("k")).agg(F.sum("n")).collect():
         histogram[k] = n
     weights = mixing_weights(histogram)
 
     def scored(batches):
         part = Part(batches, words.value)
         table = part.table
-        context = table.counts[part.context]
-        weight = np.where(context > 0, weights[table.bucket(part.context)], 0.0)
-        chance = weight * part.pair_count / np.maximum(context, 1) + (1 - weight) * table.share(table.counts[part.word])
+        weigh = lambda context: np.where(context > 0, weights[bucket(context)], 0.0)
+        weight = weigh(part.context)
+        chance = weight * part.pair / np.maximum(part.context, 1) + (1 - weight) * table.share(part.word)
         n = len(part.rows)
         base = np.log10(table.share(part.rare_count))
-        score = 0.0 + np.bincount(part.pair_row, np.log10(chance), n) + np.bincount(part.rare_row, base + np.log10(1 - weights[part.rare_bucket]), n)
+        score = 0.0 + np.bincount(part.row, np.log10(chance), n)
         values = [score, *(0.0 + np.bincount(part.rare_row, v, n) for v in (base, part.rare_count > 0))]
+        asked, told = np.zeros(len(part.asked_at), ASKED), np.zeros(len(part.told), TOLD)
+        weight = weigh(part.asked_context)
+        asked["at"], asked["row"], asked["pair"], asked["rest"] = part.asked_at, part.rows[part.asked_row], weight * part.asked_pair / np.maximum(part.asked_context, 1), 1 - weight
+        told["at"], told["share"] = part.told_at, table.share(part.rare_count[part.told])
         packed = [[v[a:b].tobytes() for a, b in zip(part.cuts[:-1], part.cuts[1:], strict=True)] for v in (part.rows, *values)]
+        for v, row in ((asked, part.asked_row), (told, part.rare_row[part.told])):
+            cuts = np.searchsorted(row, part.cuts)
+            packed.append([v[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
         names = [pa.array(v, t) for v, t in zip(part.names, (pa.int32(), pa.int64()), strict=True)]
         yield pa.RecordBatch.from_arrays([*names, pa.nulls(len(part.cuts) - 1, pa.binary()), *(pa.array(p, pa.binary()) for p in packed)], [f.split()[0] for f in SHARES.split(", ")])
 
-    nothing = [F.lit(None).cast("binary").alias(c) for c in ("rows", "score", "base", "known")]
+    nothing = [F.lit(None).cast("binary").alias(c) for c in ("rows", "score", "base", "known", "asked", "told")]
     shares = counted.mapInArrow(scored, SHARES).unionByName(dealt.where("about IS NOT NULL").select("part", "batch", "about", *nothing))
     sums = shares.groupBy("batch").applyInArrow(added_up, TEXTS)
     by_text = sums.groupBy("text_key").agg(*[F.first(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
