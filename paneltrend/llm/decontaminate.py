@@ -3,7 +3,8 @@
 Texts are brought to templates: numbers, names and units become typed placeholders, other words are
 lower-cased and lose their punctuation. A document and a benchmark item meet on equal windows of
 their templates. The values behind the placeholders must then fit together: within one placement of
-an item, each of its values stands for a single value of the document.
+an item, each of its values stands for a single value of the document. A capitalised word that opens a
+sentence may be a name or not, so its windows are read both ways.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ NUMBER = regex.compile(r"[-+$€£]?\d[\d.,:/]*%?")
 EDGES = r"!\"#$%&'()*+,-./:;<=>?@[\]^_`{|}~«»„“”‘’…"
 ENDS = (b".", b"!", b"?", b":", b"|")
 PLAIN, NUM, NAME, UNIT = range(4)
+STRICT, LOOSE = range(2)  # readings of a window: opening words as words, as names
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -56,11 +58,11 @@ class Templates:
         self.known[word] = len(self.kinds) - 1
         return self.known[word]
 
-    def windows(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[list[bytes]]]:
-        """Of all windows: hash, number of the text, place in it; and the words of each text.
+    def windows(self, texts: list[bytes]) -> tuple[list[np.ndarray], list[list[bytes]]]:
+        """Of all windows: hash, number of the text, place in it, length and reading; and the words of each text.
 
-        A capitalised word is a name unless it opens a text, a line or a sentence. A unit counts
-        only after a number.
+        A capitalised word is a name unless it opens a text, a line or a sentence; there it is read both
+        ways. A unit counts only after a number.
         """
         if len(self.known) > self.limit:
             self.__init__(self.limit)
@@ -69,53 +71,61 @@ class Templates:
         seen = [known[w] if w in known else learn(w) for words in split for w in words]
         sizes = np.fromiter(map(len, split), np.int64, len(split))
         at = np.array(seen, np.int64)
-        if len(at) < WINDOW:
-            return np.zeros(0, np.uint64), at[:0], at[:0], split
         kinds, codes = np.array(self.kinds, np.int8)[at], np.array(self.codes, np.uint64)[at]
         first = np.cumsum(sizes) - sizes
-        opens = np.concatenate(([True], kinds[:-1] >= 4))
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        opens = np.concatenate(([True], kinds[:-1] >= 4))[: len(at)]
         opens[first[sizes > 0]] = True
         kinds = kinds & 3
-        after_number = np.concatenate(([False], kinds[:-1] == NUM))
-        kinds[((kinds == NAME) & opens) | ((kinds == UNIT) & ~after_number)] = PLAIN
-        codes = np.where(kinds == PLAIN, codes, kinds.astype(np.uint64))
-        n = len(codes) - WINDOW + 1
-        keys, plain = np.zeros(n, np.uint64), np.zeros(n, np.int8)
-        for i in range(WINDOW):
-            keys = (keys ^ (keys >> np.uint64(29)) ^ codes[i : i + n]) * MIX
-            plain += kinds[i : i + n] == PLAIN
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        good = np.flatnonzero((owner[:n] == owner[WINDOW - 1 :]) & (plain >= MIN_PLAIN))
-        return keys[good], owner[good], good - first[owner[good]], split
-
-
-def _slots(words: list[bytes], at: int) -> list[str]:
+        after_number = np.concatenate(([False], kinds[:-1] == NUM))[: len(at)]
+        opening = (kinds == NAME) & opens
+        kinds[opening | ((kinds == UNIT) & ~after_number)] = PLAIN
+        found = []
+        n = max(len(codes) - WINDOW + 1, 0)
+        for reading in (STRICT, LOOSE):
+            read = np.where(opening, NAME, kinds) if reading else kinds
+            marks = np.where(read == PLAIN, codes, read.astype(np.uint64))
+            keys, plain, named = np.zeros(n, np.uint64), np.zeros(n, np.int8), np.zeros(n, bool)
+            for i in range(WINDOW):
+                keys = (keys ^ (keys >> np.uint64(29)) ^ marks[i : i + n]) * MIX
+                plain += read[i : i + n] == PLAIN
+                named |= opening[i : i + n]
+            # An opening name takes the place of one plain word, so a window stays one in both readings.
+            fit = named & (plain >= MIN_PLAIN - 1) if reading else plain >= MIN_PLAIN
+            good = np.flatnonzero((owner[:n] == owner[WINDOW - 1 :][:n]) & fit)
+            found.append((keys[good], good, np.full(len(good), WINDOW), np.full(len(good), reading)))
+        keys, at, length, reading = (np.concatenate(c) for c in zip(*found, strict=True))
+        return [keys, owner[at], at - first[owner[at]], length, reading], split
+
+
+def _slots(words: list[bytes], at: int, length: int) -> list[str]:
     """The words of a window as they stand, lower-cased and without punctuation at their edges."""
-    return [w.decode("utf-8", "replace").strip(EDGES).lower() for w in words[at : at + WINDOW]]
+    return [w.decode("utf-8", "replace").strip(EDGES).lower() for w in words[at : at + length]]
 
 
 def template_windows(texts: DataFrame, key: str, text: str, allowed: np.ndarray | None = None) -> DataFrame:
-    """Windows (key, window, place, words) of the templates of all texts; only those that pass the
-    bit filter ``allowed`` if it is given."""
+    """Windows (key, window, place, words, reading) of all texts, see ``Templates.windows``; only those that
+    pass the bit filter ``allowed`` if it is given."""
     sent = None if allowed is None else texts.sparkSession.sparkContext.broadcast(allowed)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = Templates()
         for whole in batches:
             for batch in (whole.slice(i, 1000) for i in range(0, len(whole), 1000)):
-                keys, owner, place, split = templates.windows([t.as_py() or b"" for t in batch.column(1)])
+                found, split = templates.windows([t.as_py() or b"" for t in batch.column(1)])
                 if sent is not None:
-                    low = (keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+                    low = (found[0] >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                     hit = np.flatnonzero(sent.value[low >> 3] >> (low & 7).astype(np.uint8) & 1)
-                    keys, owner, place = keys[hit], owner[hit], place[hit]
-                words = [_slots(split[o], p) for o, p in zip(owner.tolist(), place.tolist(), strict=True)]
+                    found = [c[hit] for c in found]
+                keys, owner, place, length, reading = found
+                words = [_slots(split[o], p, n) for o, p, n in zip(owner.tolist(), place.tolist(), length.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(owner)), pa.array(keys.view(np.int64)), pa.array(place), pa.array(words, pa.list_(pa.string()))], ["key", "window", "place", "words"]
+                    [batch.column(0).take(pa.array(owner)), pa.array(keys.view(np.int64)), pa.array(place), pa.array(words, pa.list_(pa.string())), pa.array(reading)], ["key", "window", "place", "words", "reading"]
                 )
 
     kind = texts.select(key).schema[0].dataType.simpleString()
     rows = texts.select(F.col(key), F.col(text).cast("binary"))
-    return rows.mapInArrow(run, f"key {kind}, window long, place long, words array<string>")
+    return rows.mapInArrow(run, f"key {kind}, window long, place long, words array<string>, reading long")
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text", share: float = SHARE) -> DataFrame:
@@ -133,15 +143,22 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: st
     allowed[bits["byte"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.uint8)
 
     keyed = docs.select(F.md5(F.col(text).cast("binary")).alias("text_key"), F.col(text).alias("_text"))
-    found = template_windows(keyed, "text_key", "_text", allowed).withColumnRenamed("key", "text_key").dropDuplicates(["text_key", "place"])
-    met = found.join(items.select("item_id", "window", F.col("place").alias("item_place"), F.col("words").alias("item_words")), "window")
-    met = stored(met.withColumn("shift", F.col("place") - F.col("item_place")), "benchmark-matches")
-    pairs = met.select("text_key", "item_id", "shift", "item_place", F.explode(F.arrays_zip("item_words", "words")).alias("w"))
+    found = template_windows(keyed, "text_key", "_text", allowed).withColumnRenamed("key", "text_key").dropDuplicates(["text_key", "place", "window"])
+    wanted = items.select("item_id", "window", F.col("place").alias("item_place"), F.col("words").alias("item_words"), F.col("reading").alias("item_reading"))
+    met = found.join(wanted, "window")
+    loose = (F.col("reading") == LOOSE) | (F.col("item_reading") == LOOSE)
+    met = stored(met.select("text_key", "item_id", "item_place", "item_words", "words", loose.alias("loose"), (F.col("place") - F.col("item_place")).alias("shift")), "benchmark-matches")
+    pairs = met.select("text_key", "item_id", "shift", "loose", F.explode(F.arrays_zip("item_words", "words")).alias("w"))
     placement = ["text_key", "item_id", "shift"]
-    clashing = pairs.groupBy(*placement, F.col("w.item_words").alias("value")).agg((F.min("w.words") != F.max("w.words")).alias("clash"), (F.min("w.words") == F.col("value")).alias("same"))
-    sound = clashing.groupBy(*placement).agg(F.bool_or("clash").alias("clash"), F.bool_and("same").alias("same")).where("NOT clash")
-    shared = met.join(sound, placement).groupBy("text_key", "item_id").agg(F.countDistinct("window").alias("n_shared"), F.bool_and("same").alias("exact"))
-    sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("n_windows"))
+    word, sure = F.col("w.words"), F.when(~F.col("loose"), F.col("w.words"))
+    values = pairs.groupBy(*placement, F.col("w.item_words").alias("value")).agg((F.min(sure) != F.max(sure)).alias("clash"), (F.min(word) != F.max(word)).alias("doubtful"))
+    sound = values.groupBy(*placement).agg(F.coalesce(F.bool_or("clash"), F.lit(False)).alias("clash"), F.collect_set(F.when(F.col("doubtful"), F.col("value"))).alias("doubtful")).where("NOT clash")
+    # An opening word read as a name must fit the other values; if it doesn't, only its own windows are lost.
+    fitting = met.join(sound, placement).where(~F.col("loose") | ~F.arrays_overlap("item_words", "doubtful"))
+    same = F.when(F.col("words") == F.col("item_words"), F.col("item_place"))
+    shared = fitting.groupBy("text_key", "item_id").agg(F.countDistinct("item_place").alias("n_shared"), F.countDistinct(same).alias("n_same"))
+    shared = shared.withColumn("exact", F.col("n_same") == F.col("n_shared"))
+    sizes = items.groupBy("item_id").agg(F.countDistinct("place").alias("n_windows"))
     return shared.join(sizes, "item_id").where(F.col("n_shared") >= share * F.col("n_windows")).select("text_key", "item_id", "n_windows", "n_shared", "exact")
 
 
