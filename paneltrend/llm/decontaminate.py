@@ -4,7 +4,8 @@ Texts are brought to templates: numbers, names and units become typed placeholde
 lower-cased and lose their punctuation. A document and a benchmark item meet on equal windows of
 their templates. The values behind the placeholders must then fit together: within one placement of
 an item, each of its values stands for a single value of the document. A capitalised word that opens a
-sentence may be a name or not, so its windows are read both ways.
+sentence may be a name or not, so its windows are read both ways. Items too short or too full of
+values for a template are looked for word by word.
 """
 
 from __future__ import annotations
@@ -32,8 +33,9 @@ NUMBER = regex.compile(r"[-+$€£]?\d[\d.,:/]*%?")
 EDGES = r"!\"#$%&'()*+,-./:;<=>?@[\]^_`{|}~«»„“”‘’…"
 ENDS = (b".", b"!", b"?", b":", b"|")
 PLAIN, NUM, NAME, UNIT = range(4)
-STRICT, LOOSE = range(2)  # readings of a window: opening words as words, as names
+STRICT, LOOSE, WHOLE = range(3)  # readings of a window: opening words as words, as names, no template at all
 MIX = np.uint64(0x9E3779B97F4A7C15)
+UNMIX = np.uint64(pow(int(MIX), -1, 1 << 64))
 
 
 class Templates:
@@ -58,11 +60,12 @@ class Templates:
         self.known[word] = len(self.kinds) - 1
         return self.known[word]
 
-    def windows(self, texts: list[bytes]) -> tuple[list[np.ndarray], list[list[bytes]]]:
+    def windows(self, texts: list[bytes], lengths: list[int] | None = None) -> tuple[list[np.ndarray], list[list[bytes]]]:
         """Of all windows: hash, number of the text, place in it, length and reading; and the words of each text.
 
         A capitalised word is a name unless it opens a text, a line or a sentence; there it is read both
-        ways. A unit counts only after a number.
+        ways. A unit counts only after a number. Windows of the given ``lengths`` are taken word by word
+        too; without ``lengths``, each text that has no other window is one such window.
         """
         if len(self.known) > self.limit:
             self.__init__(self.limit)
@@ -94,6 +97,15 @@ class Templates:
             fit = named & (plain >= MIN_PLAIN - 1) if reading else plain >= MIN_PLAIN
             good = np.flatnonzero((owner[:n] == owner[WINDOW - 1 :][:n]) & fit)
             found.append((keys[good], good, np.full(len(good), WINDOW), np.full(len(good), reading)))
+        if lengths is None:
+            alone = np.setdiff1d(np.flatnonzero(sizes), owner[found[0][1]])
+            spans = [(first[alone], sizes[alone])]
+        else:
+            spans = [(at, np.full(len(at), m)) for m in lengths if m <= len(codes) for at in [np.flatnonzero(owner[: len(codes) - m + 1] == owner[m - 1 :])]]
+        if spans:
+            up, down = (np.cumprod(np.append(np.uint64(1), np.full(len(codes), m, np.uint64))) for m in (MIX, UNMIX))
+            sums = np.append(np.uint64(0), np.cumsum(codes * up[:-1]))
+            found += [((sums[at + m] - sums[at]) * down[at] ^ m.astype(np.uint64), at, m, np.full(len(at), WHOLE)) for at, m in spans]
         keys, at, length, reading = (np.concatenate(c) for c in zip(*found, strict=True))
         return [keys, owner[at], at - first[owner[at]], length, reading], split
 
@@ -103,7 +115,7 @@ def _slots(words: list[bytes], at: int, length: int) -> list[str]:
     return [w.decode("utf-8", "replace").strip(EDGES).lower() for w in words[at : at + length]]
 
 
-def template_windows(texts: DataFrame, key: str, text: str, allowed: np.ndarray | None = None) -> DataFrame:
+def template_windows(texts: DataFrame, key: str, text: str, allowed: np.ndarray | None = None, lengths: list[int] | None = None) -> DataFrame:
     """Windows (key, window, place, words, reading) of all texts, see ``Templates.windows``; only those that
     pass the bit filter ``allowed`` if it is given."""
     sent = None if allowed is None else texts.sparkSession.sparkContext.broadcast(allowed)
@@ -112,7 +124,7 @@ def template_windows(texts: DataFrame, key: str, text: str, allowed: np.ndarray
         templates = Templates()
         for whole in batches:
             for batch in (whole.slice(i, 1000) for i in range(0, len(whole), 1000)):
-                found, split = templates.windows([t.as_py() or b"" for t in batch.column(1)])
+                found, split = templates.windows([t.as_py() or b"" for t in batch.column(1)], lengths)
                 if sent is not None:
                     low = (found[0] >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                     hit = np.flatnonzero(sent.value[low >> 3] >> (low & 7).astype(np.uint8) & 1)
@@ -133,8 +145,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: st
 
     ``text_key`` is the MD5 of the text, so copies of a text are matched once whatever their ids.
     An item is found when at least ``share`` of its distinct windows lie in the text with consistent values;
-    ``exact`` says that no value was replaced. Null, empty and very short texts (under five words)
-    hold no item, and such items are found nowhere.
+    ``exact`` says that no value was replaced. Items without a template, such as those under five words,
+    are found where all their words stand in a row. Null and empty items are found nowhere.
     """
     items = stored(template_windows(benchmark, item_id, item_text), "benchmark-windows").withColumnRenamed("key", "item_id")
     filled = items.select(F.shiftrightunsigned("window", 64 - FILTER_BITS + 3).alias("byte"), F.expr(f"shiftleft(1, CAST(shiftrightunsigned(window, {64 - FILTER_BITS}) & 7 AS INT))").alias("bit"))
@@ -142,10 +154,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: st
     allowed = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
     allowed[bits["byte"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.uint8)
 
+    lengths = [n for (n,) in items.where(F.col("reading") == WHOLE).select(F.size("words")).distinct().collect()]
     keyed = docs.select(F.md5(F.col(text).cast("binary")).alias("text_key"), F.col(text).alias("_text"))
-    found = template_windows(keyed, "text_key", "_text", allowed).withColumnRenamed("key", "text_key").dropDuplicates(["text_key", "place", "window"])
+    found = template_windows(keyed, "text_key", "_text", allowed, lengths).withColumnRenamed("key", "text_key").dropDuplicates(["text_key", "place", "window"])
     wanted = items.select("item_id", "window", F.col("place").alias("item_place"), F.col("words").alias("item_words"), F.col("reading").alias("item_reading"))
-    met = found.join(wanted, "window")
+    met = found.join(wanted, "window").where((F.greatest("reading", "item_reading") < WHOLE) | (F.col("words") == F.col("item_words")))
     loose = (F.col("reading") == LOOSE) | (F.col("item_reading") == LOOSE)
     met = stored(met.select("text_key", "item_id", "item_place", "item_words", "words", loose.alias("loose"), (F.col("place") - F.col("item_place")).alias("shift")), "benchmark-matches")
     pairs = met.select("text_key", "item_id", "shift", "loose", F.explode(F.arrays_zip("item_words", "words")).alias("w"))
