@@ -14,6 +14,7 @@ from paneltrend.functions.envelopes import decode_utf8, message_text, parse_json
 from paneltrend.plans.inputs import history_days
 from paneltrend.schema import LANDING_SCHEMA, STATS_SCHEMA
 from paneltrend.sources import tables
+from paneltrend.sources.stats import append_stats, ensure_stats_table
 from paneltrend.sources.tables import work_dir
 from paneltrend.sources.topic import read_topic as subscribe
 from paneltrend.streaming import jobs
@@ -99,13 +100,17 @@ def stream_batches_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_to_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """From landed lines to a new stats table: publish them to the topic, then stream it into scored rows."""
+    """From landed lines to a new stats table in the catalog: publish them to the topic, then stream it into scored rows."""
     work = work_dir(spark, "landing-to-stats")
     _drain(jobs.run_ingest_stream(_landing_stream(spark, tables_dir), f"{work}/topic", f"{work}/ledger", f"{work}/ingest-checkpoint"))
     source = subscribe(spark, path=f"{work}/topic/*/*")
     stored = spark.createDataFrame([], STATS_SCHEMA)
     _drain(jobs.run_trend_stream(source, stored, f"{work}/scored", f"{work}/trend-checkpoint", rejects=f"{work}/rejects"))
-    return read_batches(spark, f"{work}/scored", STATS_SCHEMA).drop("stream_id", "batch_id")
+    table = work.rsplit("/", 1)[-1].replace("-", "_")
+    ensure_stats_table(spark, table, f"{work}/stats")
+    append_stats(read_batches(spark, f"{work}/scored", STATS_SCHEMA), f"{work}/stats")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
 
 
 def skip_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
