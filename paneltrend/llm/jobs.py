@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paneltrend.llm import bpe, decontaminate, extract, language_model, quality, repeats, simhash, toxicity, urls, warc
+from paneltrend.llm import bpe, byte_bpe, collocations, decontaminate, extract, language_model, quality, repeats, resampling, simhash, toxicity, urls, warc
 from paneltrend.sources.tables import read_table
 
 # The curated address list: (verdict, host, path).
@@ -59,6 +59,29 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def byte_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of byte-level tokens of every document, with digests of its token ids and of the bytes decoded from them."""
+    coded = byte_bpe.encode_and_decode(read_table(spark, tables_dir, "documents"), keep=["doc_id"])
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together most often: 2,000 each, of those found 30 times."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"), least=30, first=2000)
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of those drawn: 5% of the longer ones."""
+    docs, benchmark = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    drawn = resampling.resample(docs, benchmark, percent=5, seed=42, keep=["doc_id"])
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, verbatim or with other numbers, names and units."""
     return decontaminate.contaminated(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), ["doc_id"])
