@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PART_BYTES = 8 << 20  # text handled at once; a longer text is a part of its own
+PART_BYTES = 4 << 20  # text handled at once; a longer text is a part of its own
 
 
 def parts(batches: Iterator[pa.RecordBatch], part_bytes: int = PART_BYTES) -> Iterator[pa.RecordBatch]:

@@ -2,8 +2,8 @@
 
 Each word leads one window of up to four words, cut short at the end of its piece. Only these longest
 windows are counted. A ROLLUP then sums them to the counts of all their beginnings, and so of every
-phrase. No phrase is more frequent than its pairs of neighbours, so windows also end before the first
-pair that is too rare. Which pairs are frequent is counted first, by their hash.
+phrase. No phrase is more frequent than a part of it, so windows also end before the first word, pair
+or triple that is too rare. Which of these are frequent is counted first, by their hash.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +21,9 @@ from paneltrend.llm.batches import parts
 from paneltrend.sources.tables import stored
 
 LONGEST = 4  # words of the longest phrase
-KNOWN = 1_000_000  # words remembered between batches of a task
-FILTER_BITS = 27  # the filter of frequent pairs has 2**27 bits (16 MB), whatever the corpus
+KNOWN = 250_000  # words remembered between batches of a task
+RUN = 3  # words of the longest runs that are counted by hash first
+FILTER_BITS = 27  # the filter of frequent runs has 2**27 bits (16 MB), whatever the corpus
 BREAK = b"."  # stands for all marks that end a piece
 MARKS = b".,;:!?\n\x0b\x0c\r"
 PIECES = bytes.maketrans(b"\t" + MARKS, b" " + BREAK * len(MARKS))
@@ -61,58 +63,77 @@ def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.nd
                 yield known[lang], np.fromiter(map(known[lang].__getitem__, split), np.int64, len(split))
 
 
-def _pairs(words: Words, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each word with its next, and whether they stand in one piece."""
-    codes = np.array(words.codes, np.uint64)[row]
-    left = (codes[:-1] ^ codes[:-1] >> np.uint64(29)) * MIX
-    return (left ^ left >> np.uint64(32) ^ codes[1:]) * MIX, (row[:-1] > 0) & (row[1:] > 0)
+def _keys(words: Words, row: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For runs of 1 to ``longest`` words: hash of the run at each place, and whether it stands in one piece."""
+    codes = np.append(np.array(words.codes, np.uint64)[row], np.zeros(longest, np.uint64))
+    ahead = np.append(row, np.zeros(longest, np.int64))
+    keys, whole = np.zeros(len(row), np.uint64), np.ones(len(row), bool)
+    for i in range(longest):
+        keys = (keys ^ keys >> np.uint64(29) ^ codes[i : i + len(row)]) * MIX
+        whole = whole & (ahead[i : i + len(row)] > 0)
+        yield keys, whole
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """Bits of the pairs of neighbours that occur ``least`` times, over (binary text, lang) rows."""
+def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slot = keys >> np.uint64(64 - FILTER_BITS)
+    return (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, row in _word_rows(batches):
-            pairs, whole = _pairs(words, row)
-            keys, counts = np.unique(pairs[whole], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["pair", "n"])
-
-    counted = texts.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    slot = F.shiftrightunsigned("pair", 64 - FILTER_BITS)
-    bit = F.expr(f"shiftleft(1L, CAST(shiftrightunsigned(pair, {64 - FILTER_BITS}) & 63 AS INT))")
-    filled = counted.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()  # at most 2**21 rows
+
+def frequent_runs(texts: DataFrame, least: int) -> np.ndarray:
+    """Filter bits of the runs of up to ``RUN`` words that occur ``least`` times, over (binary text, lang) rows.
+
+    Words and pairs are counted first, then longer runs wherever all their parts are frequent. The filter
+    lets some rare runs pass, and more of them the fuller it gets, but never stops a frequent one.
+    """
     bits = np.zeros(1 << FILTER_BITS - 6, np.uint64)
-    bits[filled["at"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.int64).view(np.uint64)
+    for lengths in [(1, 2), *((n,) for n in range(3, RUN + 1))]:
+        sent = texts.sparkSession.sparkContext.broadcast(bits)
+
+        def run(batches: Iterator[pa.RecordBatch], lengths: tuple = lengths, sent: Broadcast = sent) -> Iterator[pa.RecordBatch]:
+            for words, row in _word_rows(batches):
+                for n, (keys, whole) in enumerate(_keys(words, row, lengths[-1]), 1):
+                    if n in lengths:
+                        wanted = whole if n < 3 else whole[:-1] & shorter[:-1] & shorter[1:]
+                        found, counts = np.unique(keys[: len(wanted)][wanted], return_counts=True)
+                        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["key", "n"])
+                    elif n == lengths[0] - 1:
+                        shorter = _passes(sent.value, keys)
+
+        counted = texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        at = F.shiftrightunsigned("key", 64 - FILTER_BITS + 6)
+        bit = F.expr(f"shiftleft(1L, CAST(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 AS INT))")
+        filled = counted.groupBy(at.alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()  # at most 2**21 rows
+        bits = bits.copy()
+        bits[filled["at"].to_numpy(np.int64)] |= filled["bits"].to_numpy(np.int64).view(np.uint64)
     return bits
 
 
-def longest_windows(texts: DataFrame, pairs: np.ndarray, longest: int = LONGEST) -> DataFrame:
+def longest_windows(texts: DataFrame, frequent: np.ndarray, longest: int = LONGEST) -> DataFrame:
     """The window that each word leads, with its number of occurrences: (lang, w1, w2, ..., n).
 
-    A window ends with its piece or before the first pair outside the filter ``pairs``; nulls fill it up.
-    Rows may repeat, one per batch.
+    A window ends with its piece or before the first run outside the filter ``frequent``; nulls fill it up.
+    A word that is rare itself leads a window of nulls only. Rows may repeat, one per part of a batch.
     """
-    sent = texts.sparkSession.sparkContext.broadcast(pairs)
+    sent = texts.sparkSession.sparkContext.broadcast(frequent)
     columns = [f"w{i + 1}" for i in range(longest)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, row in _word_rows(batches):
-            keys, whole = _pairs(words, row)
-            slot = keys >> np.uint64(64 - FILTER_BITS)
-            follows = whole & (sent.value[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
-            lead, goes_on = [row], np.append(follows, False)
-            for i in range(1, longest):
-                ahead = np.append(row[i:], np.zeros(min(i, len(row)), np.int64))
-                lead.append(np.where(goes_on, ahead, 0))
-                goes_on = goes_on & np.append(follows[i:], np.zeros(min(i + 1, len(row)), bool))
-            count, group = len(words.names), row
-            for ahead in lead[1:]:  # number the distinct windows word by word
-                distinct, group = np.unique(group * count + ahead, return_inverse=True)
-            _, first, times = np.unique(group, return_index=True, return_counts=True)
+            ahead = np.append(row, np.zeros(longest, np.int64))
+            goes_on, group, columns_at = np.ones(len(row), bool), (row > 0).astype(np.int64), []
+            passed = [whole & _passes(sent.value, keys) for keys, whole in _keys(words, row, min(RUN, longest))]
+            for i in range(longest):
+                last = passed[min(i, len(passed) - 1)]  # the run that ends with the window's next word
+                skipped = max(i + 1 - len(passed), 0)
+                goes_on = goes_on & np.append(last[skipped:], np.zeros(min(skipped, len(last)), bool))
+                columns_at.append(np.where(goes_on, ahead[i : i + len(row)], 0))
+                # Number the distinct windows word by word.
+                group = np.unique(group * len(words.names) + columns_at[-1], return_inverse=True)[1]
+            _, first, times = np.unique(np.where(row > 0, group, -1), return_index=True, return_counts=True)
             led = row[first] > 0
             names = pa.array(words.names, pa.binary()).view(pa.string())
-            filled = [names.take(pa.array(column[first][led])) for column in lead]
-            lang = pa.array([words.lang], pa.string()).take(pa.array(np.zeros(int(led.sum()), np.int64)))
+            filled = [names.take(pa.array(column[first[led]])) for column in columns_at]
+            lang = pa.array([words.lang]).take(pa.array(np.zeros(int(led.sum()), np.int64)))
             yield pa.RecordBatch.from_arrays([lang, *filled, pa.array(times[led])], ["lang", *columns, "n"])
 
     return texts.mapInArrow(run, ", ".join(["lang string", *(f"{c} string" for c in columns), "n long"]))
@@ -124,7 +145,7 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least
     The row without words counts all words of the language. Null texts are empty; a null language is ``und``.
     """
     texts = docs.select(F.col(text).cast("binary").alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"))
-    windows = longest_windows(texts, frequent_pairs(texts, least), longest)
+    windows = longest_windows(texts, frequent_runs(texts, least), longest)
     columns = windows.columns[1:-1]
     summed = windows.rollup("lang", *columns).agg(F.sum("n").alias("f"), F.grouping_id().alias("left_out"))
     words = F.array_compact(F.array(*columns))

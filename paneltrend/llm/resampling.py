@@ -26,7 +26,7 @@ from paneltrend.sources.tables import stored
 BUCKETS = 10_000
 LONGEST = 3  # words of the longest n-gram
 LEAST_WORDS = 20  # of a document that may be drawn
-KNOWN = 1_000_000  # words remembered between batches of a task
+KNOWN = 250_000  # words remembered between batches of a task
 
 SEPARATOR = b"\x00"  # not part of any word
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
