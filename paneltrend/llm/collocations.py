@@ -23,6 +23,7 @@ from paneltrend.sources.tables import stored
 LONGEST = 4  # words of the longest phrase
 KNOWN = 250_000  # words remembered between batches of a task
 RUN = 3  # words of the longest runs that are counted by hash first
+KEY_BITS = 40  # of a run's hash, as it is counted; runs that share them only let more windows pass
 FILTER_BITS = 27  # the filter of frequent runs has 2**27 bits (16 MB), whatever the corpus
 BREAK = b"."  # stands for all marks that end a piece
 MARKS = b".,;:!?\n\x0b\x0c\r"
@@ -94,14 +95,14 @@ def frequent_runs(texts: DataFrame, least: int) -> np.ndarray:
                 for n, (keys, whole) in enumerate(_keys(words, row, lengths[-1]), 1):
                     if n in lengths:
                         wanted = whole if n < 3 else whole[:-1] & shorter[:-1] & shorter[1:]
-                        found, counts = np.unique(keys[: len(wanted)][wanted], return_counts=True)
+                        found, counts = np.unique(keys[: len(wanted)][wanted] >> np.uint64(64 - KEY_BITS), return_counts=True)
                         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["key", "n"])
                     elif n == lengths[0] - 1:
                         shorter = _passes(sent.value, keys)
 
         counted = texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        at = F.shiftrightunsigned("key", 64 - FILTER_BITS + 6)
-        bit = F.expr(f"shiftleft(1L, CAST(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 AS INT))")
+        at = F.shiftright("key", KEY_BITS - FILTER_BITS + 6)
+        bit = F.expr(f"shiftleft(1L, CAST(shiftright(key, {KEY_BITS - FILTER_BITS}) & 63 AS INT))")
         filled = counted.groupBy(at.alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()  # at most 2**21 rows
         bits = bits.copy()
         bits[filled["at"].to_numpy(np.int64)] |= filled["bits"].to_numpy(np.int64).view(np.uint64)
@@ -147,7 +148,8 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least
     texts = docs.select(F.col(text).cast("binary").alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"))
     windows = longest_windows(texts, frequent_runs(texts, least), longest)
     columns = windows.columns[1:-1]
-    summed = windows.rollup("lang", *columns).agg(F.sum("n").alias("f"), F.grouping_id().alias("left_out"))
+    counted = windows.groupBy("lang", *columns).agg(F.sum("n").alias("n"))
+    summed = counted.rollup("lang", *columns).agg(F.sum("n").alias("f"), F.grouping_id().alias("left_out"))
     words = F.array_compact(F.array(*columns))
     # A window that ends early appears at each longer level again, with nulls that are no words.
     exact = F.size(words) + F.bit_count("left_out") == longest
