@@ -24,6 +24,9 @@ from paneltrend.sources.tables import stored
 WINDOW = 5
 SHARE = 0.8  # of an item's windows that a document must hold
 MIN_PLAIN = 3  # words of a window that are not placeholders
+LEAST_WORDS = 3  # of an item that is looked for word by word
+SHORT = 8  # items with fewer words may be ordinary phrases
+ORDINARY = (10, 0.001)  # a short item found in more texts than this, and in a larger share of all, is one
 FILTER_BITS = 24  # the filter of benchmark windows has 2**24 bits, whatever the benchmark's size
 
 # Units of measure and currency that may follow a number.
@@ -146,9 +149,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: st
     ``text_key`` is the MD5 of the text, so copies of a text are matched once whatever their ids.
     An item is found when at least ``share`` of its distinct windows lie in the text with consistent values;
     ``exact`` says that no value was replaced. Items without a template, such as those under five words,
-    are found where all their words stand in a row. Null and empty items are found nowhere.
+    are found where all their words stand in a row. Null and empty items are found nowhere, nor are items
+    of one or two words, nor short ones that so many texts hold that they are ordinary phrases.
     """
-    items = stored(template_windows(benchmark, item_id, item_text), "benchmark-windows").withColumnRenamed("key", "item_id")
+    windows = template_windows(benchmark, item_id, item_text).where((F.col("reading") < WHOLE) | (F.size("words") >= LEAST_WORDS))
+    items = stored(windows, "benchmark-windows").withColumnRenamed("key", "item_id")
     filled = items.select(F.shiftrightunsigned("window", 64 - FILTER_BITS + 3).alias("byte"), F.expr(f"shiftleft(1, CAST(shiftrightunsigned(window, {64 - FILTER_BITS}) & 7 AS INT))").alias("bit"))
     bits = filled.groupBy("byte").agg(F.bit_or("bit").alias("bits")).toPandas()  # at most 2**21 rows
     allowed = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
@@ -172,7 +177,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: st
     shared = fitting.groupBy("text_key", "item_id").agg(F.countDistinct("item_place").alias("n_shared"), F.countDistinct(same).alias("n_same"))
     shared = shared.withColumn("exact", F.col("n_same") == F.col("n_shared"))
     sizes = items.groupBy("item_id").agg(F.countDistinct("place").alias("n_windows"))
-    return shared.join(sizes, "item_id").where(F.col("n_shared") >= share * F.col("n_windows")).select("text_key", "item_id", "n_windows", "n_shared", "exact")
+    found = stored(shared.join(sizes, "item_id").where(F.col("n_shared") >= share * F.col("n_windows")), "benchmark-hits")
+
+    n_words = F.size(F.split(F.trim(item_text), r"\s+"))
+    short = benchmark.groupBy(F.col(item_id).alias("item_id")).agg(F.max(n_words).alias("n_words")).where(F.col("n_words") < SHORT)
+    many = max(ORDINARY[0], ORDINARY[1] * docs.count())
+    ordinary = found.groupBy("item_id").agg(F.count("*").alias("n_texts")).where(F.col("n_texts") > many).join(short, "item_id", "left_semi")
+    return found.join(ordinary, "item_id", "left_anti").select("text_key", "item_id", "n_windows", "n_shared", "exact")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
