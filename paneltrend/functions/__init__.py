@@ -13,11 +13,10 @@ from paneltrend.functions.envelopes import (
     decode_utf8,
     envelope_json,
     fresh_uuid,
-    is_json_object,
     message_kind,
     message_text,
     message_texts,
-    parse_json_text,
+    parse_json_object,
 )
 from paneltrend.functions.values import clamp_count, pad_code, parse_count
 
@@ -30,14 +29,13 @@ __all__ = [
     "epoch_seconds",
     "format_day",
     "fresh_uuid",
-    "is_json_object",
     "message_kind",
     "message_text",
     "message_texts",
     "pad_code",
     "parse_count",
     "parse_day_text",
-    "parse_json_text",
+    "parse_json_object",
     "report_day",
     "trailing_week_range",
 ]

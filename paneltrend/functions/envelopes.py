@@ -1,12 +1,14 @@
 """JSON envelopes and events: decoding, typing the ``message`` field, building envelopes.
 
-Lines are parsed once into Spark's ``VARIANT`` so the type of ``message`` (text,
-array, null, missing or other) can be told apart; ``from_json`` with a string
-field would silently turn an array into its JSON text.
+Lines are parsed once, with fields as Spark's ``VARIANT``, so the type of ``message``
+(text, array, null, missing or other) can be told apart; a string field would silently
+turn an array into its JSON text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,52 +22,52 @@ def decode_utf8(value: Column | str) -> Column:
     return F.try_validate_utf8(_col(value).cast("string"))
 
 
-def parse_json_text(text: Column | str) -> Column:
-    """JSON text as a ``VARIANT``; null when the text is not valid JSON."""
-    return F.try_parse_json(_col(text))
-
-
-def is_json_object(text: Column | str, parsed: Column | str) -> Column:
-    """True when ``text`` parsed (into ``parsed``) and is a JSON object."""
-    return _col(parsed).isNotNull() & _col(text).rlike(r"^[ \t\r\n]*\{")
-
+def parse_json_object(text: Column | str, fields: Sequence[str] = ("message", "uuid")) -> Column:
+    """The wanted ``fields`` of a JSON object as a struct of ``VARIANT``s; null when the text isn't one JSON object.
 
-def _message(parsed: Column | str) -> Column:
-    return F.try_variant_get(_col(parsed), "$.message", "variant")
+    A missing field is null. Of several fields with one name the last counts.
+    """
+    t = _col(text)
+    # Read as the only element of an array, so that anything after the object makes the text invalid.
+    listed = F.from_json(
+        F.concat(F.lit("["), t, F.lit("]")),
+        "array<struct<" + ",".join(f"`{f}`:variant" for f in fields) + ">>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    # The lambda names the parsed array, so the text is parsed once.
+    return F.transform(F.array(listed), lambda e: F.when((F.size(e) == 1) & t.rlike(r"^[ \t\r\n]*\{"), F.get(e, 0)))[0]
 
 
-def message_kind(text: Column | str, parsed: Column | str) -> Column:
+def message_kind(parsed: Column | str) -> Column:
     """'single' (text message), 'bundle' (array message), 'other' (any other object) or 'invalid'."""
-    shape = F.schema_of_variant(_message(parsed))
+    shape = F.schema_of_variant(_col(parsed)["message"])
     return (
-        F.when(~is_json_object(text, parsed), F.lit("invalid"))
+        F.when(_col(parsed).isNull(), F.lit("invalid"))
         .when(shape == "STRING", F.lit("single"))
         .when(shape.startswith("ARRAY"), F.lit("bundle"))
         .otherwise(F.lit("other"))
     )
 
 
+def _text(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
 def message_text(parsed: Column | str) -> Column:
     """The ``message`` field when it is text, else null."""
-    m = _message(parsed)
-    return F.when(F.schema_of_variant(m) == "STRING", F.try_variant_get(m, "$", "string"))
+    return _text(_col(parsed)["message"])
 
 
 def message_texts(parsed: Column | str) -> Column:
     """The elements of an array ``message`` in order, non-text ones as null; null otherwise."""
-    m = _message(parsed)
+    m = _col(parsed)["message"]
     items = F.try_variant_get(m, "$", "array<variant>")
-    as_text = F.transform(
-        items,
-        lambda e: F.when(F.schema_of_variant(e) == "STRING", F.try_variant_get(e, "$", "string")),
-    )
-    return F.when(F.schema_of_variant(m).startswith("ARRAY"), as_text)
+    return F.when(F.schema_of_variant(m).startswith("ARRAY"), F.transform(items, _text))
 
 
 def uuid_text(parsed: Column | str) -> Column:
     """The ``uuid`` field when it is text, else null."""
-    u = F.try_variant_get(_col(parsed), "$.uuid", "variant")
-    return F.when(F.schema_of_variant(u) == "STRING", F.try_variant_get(u, "$", "string"))
+    return _text(_col(parsed)["uuid"])
 
 
 def fresh_uuid() -> Column:

@@ -1,12 +1,13 @@
 """CSV documents held in a cell, exploded into one row per record (JVM-side, no Python).
 
 Each document carries its own header, so columns are found by name per
-document. Splitting uses two regular expressions that honour double quotes:
+document. Splitting uses two regular expressions. A field is quoted only where it begins
+with a double quote that is closed later: then it may hold commas, line breaks and doubled
+quotes. Any other quote is an ordinary character.
 
-- records: runs of quoted sections or characters up to LF or CRLF, so a line
-  break inside quotes and a CR without LF stay in their record and blank lines vanish;
-- fields: each field is preceded by a comma (one is prepended to the record)
-  and is either a quoted section with doubled quotes or a run of non-commas.
+- records: fields and commas up to LF or CRLF, so a CR without LF stays in its record and
+  blank lines vanish;
+- fields: each is preceded by a comma (one is prepended to the record).
 
 Quoted fields lose their outer quotes and ``""`` becomes ``"``.
 """
@@ -20,13 +21,15 @@ from pyspark.sql import functions as F
 
 from paneltrend.schema import CSV_COLUMNS
 
-RECORD_PATTERN = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n|\z))++'
-FIELD_PATTERN = r',("(?:[^"]|"")*+"|[^,]*+)'
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n|\z))*+"
+RECORD_PATTERN = rf"(?=[^\r\n]|\r(?!\n|\z)){_FIELD}(?:,{_FIELD})*+"
+FIELD_PATTERN = rf",((?:{_QUOTED})?+[^,]*+)"
 _BYTE_ORDER_MARK = "^﻿"
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    quoted = field.rlike(rf"^{_QUOTED}\z")
     inner = F.substring(field, F.lit(2), F.length(field) - 2)
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 

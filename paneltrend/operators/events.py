@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from paneltrend.functions.envelopes import (
     decode_utf8,
     fresh_uuid,
-    is_json_object,
     message_kind,
     message_text,
     message_texts,
-    parse_json_text,
+    parse_json_object,
     uuid_text,
 )
 
@@ -25,10 +24,10 @@ def typed_events(lines: DataFrame, keep: Sequence[str], line: str = "line") -> D
     ``message`` holds the text of a single event; ``messages`` the elements of a
     bundle in order, non-text elements as null.
     """
-    parsed = lines.select(*keep, F.col(line).alias("_line"), parse_json_text(line).alias("_v"))
+    parsed = lines.select(*keep, parse_json_object(line).alias("_v"))
     return parsed.select(
         *keep,
-        message_kind("_line", "_v").alias("kind"),
+        message_kind("_v").alias("kind"),
         message_text("_v").alias("message"),
         message_texts("_v").alias("messages"),
     )
@@ -40,9 +39,8 @@ def keep_fields(lines: DataFrame, keep: Sequence[str], line: str = "line", wante
     The field keeps its value and type, null included; an object without it
     becomes ``{}``. Lines that are not JSON objects are dropped.
     """
-    parsed = lines.select(*keep, F.col(line).alias("_line"), parse_json_text(line).alias("_v"))
-    objects = parsed.where(is_json_object("_line", "_v"))
-    field = F.try_variant_get(F.col("_v"), f"$.{wanted}", "variant")
+    objects = lines.select(*keep, parse_json_object(line, [wanted]).alias("_v")).where(F.col("_v").isNotNull())
+    field = F.col("_v")[wanted]
     event = F.when(field.isNull(), F.lit("{}")).otherwise(
         F.concat(F.lit('{"' + wanted + '":'), F.to_json(field), F.lit("}"))
     )
@@ -67,7 +65,7 @@ def with_uuid(df: DataFrame, name: str = "uuid") -> DataFrame:
 
 def decode_envelope(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Topic records' values read as UTF-8 JSON envelopes: ``uuid`` and ``message`` when text."""
-    parsed = records.select(*keep, parse_json_text(decode_utf8("value")).alias("_v"))
+    parsed = records.select(*keep, parse_json_object(decode_utf8("value")).alias("_v"))
     return parsed.select(*keep, uuid_text("_v").alias("uuid"), message_text("_v").alias("message"))
 
 

@@ -16,7 +16,6 @@ from paneltrend.schema import (
     CSV_NAME,
     MEASURE_SOURCES,
     MEASURES,
-    PREDICTED,
     STATS_COLUMNS,
 )
 
@@ -49,7 +48,7 @@ def to_panel(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def line_reject_reason() -> Column:
-    """Why a CSV row cannot become a panel row: the first of bad_date, bad_code, bad_measure."""
+    """Why a CSV row cannot become a panel row: the first of bad_date, bad_code, bad_measure, missing_value."""
     bad_measure = F.lit(False)
     for src in MEASURE_SOURCES.values():
         bad_measure = bad_measure | parse_count(src).isNull()
@@ -57,6 +56,7 @@ def line_reject_reason() -> Column:
         F.when(report_day(CSV_DATE).isNull(), F.lit("bad_date"))
         .when(parse_count(CSV_CODE).isNull(), F.lit("bad_code"))
         .when(bad_measure, F.lit("bad_measure"))
+        .when(F.col(CSV_NAME).isNull(), F.lit("missing_value"))
     )
 
 
@@ -96,8 +96,3 @@ def conform_stats(stats: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(name).cast("long").alias(name))
     return stats.select(*cols)
-
-
-def empty_predictions() -> list[Column]:
-    """Null predicted columns, typed as in the stats table."""
-    return [F.lit(None).cast("long").alias(p) for p in PREDICTED]

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paneltrend.functions.envelopes import decode_utf8, message_text, parse_json_text
+from paneltrend.functions.envelopes import decode_utf8, message_text, parse_json_object, uuid_text
 from paneltrend.plans.inputs import history_days
 from paneltrend.schema import LANDING_SCHEMA, STATS_SCHEMA
 from paneltrend.sources import tables
-from paneltrend.sources.stats import append_stats, ensure_stats_table
+from paneltrend.sources.landing import read_landing_files
+from paneltrend.sources.stats import ensure_stats_table
 from paneltrend.sources.tables import work_dir
 from paneltrend.sources.topic import read_topic as subscribe
 from paneltrend.streaming import jobs
@@ -81,10 +82,10 @@ def landing_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     _drain(query)
     records = spark.read.parquet(f"{work}/topic")
-    parsed = records.select("key", "value", parse_json_text(decode_utf8("value")).alias("_v"))
+    parsed = records.select("key", "value", parse_json_object(decode_utf8("value")).alias("_v"))
     return parsed.select(
         message_text("_v").alias("message"),
-        F.try_variant_get(F.col("_v"), "$.uuid", "string").alias("uuid"),
+        uuid_text("_v").alias("uuid"),
         "key",
         "value",
     )
@@ -99,18 +100,31 @@ def stream_batches_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select(F.col("batch_id").cast("long").alias("batch_id"), "records", "accepted", "rejects", "first_at", "last_at")
 
 
-def landing_to_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """From landed lines to a new stats table in the catalog: publish them to the topic, then stream it into scored rows."""
-    work = work_dir(spark, "landing-to-stats")
-    _drain(jobs.run_ingest_stream(_landing_stream(spark, tables_dir), f"{work}/topic", f"{work}/ledger", f"{work}/ingest-checkpoint"))
+def publish_landing_folder(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Publish the raw JSON files of a landing folder to the topic in order; returns the ledger of records.
+
+    ``work`` keeps the topic, the ledger and the checkpoint: a run with the same folder goes on where the
+    last one stopped, publishes nothing twice and keeps the offsets and uuids already given.
+    """
+    work = work or work_dir(spark, "landing")
+    _drain(jobs.run_ingest_stream(read_landing_files(spark, folder), f"{work}/topic", f"{work}/ledger", f"{work}/ingest-checkpoint"))
+    return read_batches(spark, f"{work}/ledger", jobs.LEDGER_SCHEMA).select(*jobs.LEDGER_SCHEMA.fieldNames())
+
+
+def landing_to_stats(spark: SparkSession, folder: str, table: str, work: str | None = None) -> DataFrame:
+    """From the raw JSON files of a landing folder to the stats table ``table``, created if it is missing.
+
+    The files are published to the topic, and the topic is streamed into scored rows. Each micro-batch
+    adds its rows to the table itself. With the same ``work`` folder a stopped run goes on where it was.
+    """
+    work = work or work_dir(spark, "landing-to-stats")
+    publish_landing_folder(spark, folder, work)
+    ensure_stats_table(spark, table, f"{work}/stats", by_batch=True)
     source = subscribe(spark, path=f"{work}/topic/*/*")
     stored = spark.createDataFrame([], STATS_SCHEMA)
-    _drain(jobs.run_trend_stream(source, stored, f"{work}/scored", f"{work}/trend-checkpoint", rejects=f"{work}/rejects"))
-    table = work.rsplit("/", 1)[-1].replace("-", "_")
-    ensure_stats_table(spark, table, f"{work}/stats")
-    append_stats(read_batches(spark, f"{work}/scored", STATS_SCHEMA), f"{work}/stats")
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    _drain(jobs.run_trend_stream(source, stored, f"{work}/stats", f"{work}/trend-checkpoint", rejects=f"{work}/rejects"))
+    spark.sql(f"MSCK REPAIR TABLE {table}")
+    return spark.table(table).select(*STATS_SCHEMA.fieldNames())
 
 
 def skip_empty(spark: SparkSession, tables_dir: str) -> DataFrame:

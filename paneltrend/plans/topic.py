@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paneltrend.functions.envelopes import decode_utf8, is_json_object, parse_json_text
+from paneltrend.functions.envelopes import decode_utf8, parse_json_object
 from paneltrend.operators import events, history, trend
 from paneltrend.operators.arrivals import running_max_before
 from paneltrend.operators.csvcells import explode_csv
@@ -89,13 +89,12 @@ def topic_rejects(records: DataFrame) -> DataFrame:
 
     Record level (row_no null): invalid_json, no_message, not_text. Line level:
     missing_column for every line of a message whose header lacks a needed
-    column, else the first of bad_date, bad_code, bad_measure.
+    column, else the first of bad_date, bad_code, bad_measure, missing_value.
     """
-    parsed = records.select("partition", "offset", decode_utf8("value").alias("_text"))
-    parsed = parsed.select("*", parse_json_text("_text").alias("_v"))
-    message = F.try_variant_get(F.col("_v"), "$.message", "variant")
+    parsed = records.select("partition", "offset", parse_json_object(decode_utf8("value")).alias("_v"))
+    message = F.col("_v")["message"]
     record_reason = (
-        F.when(~is_json_object("_text", "_v"), F.lit("invalid_json"))
+        F.when(F.col("_v").isNull(), F.lit("invalid_json"))
         .when(message.isNull() | F.is_variant_null(message), F.lit("no_message"))
         .when(F.schema_of_variant(message) != "STRING", F.lit("not_text"))
     )

@@ -34,11 +34,18 @@ def read_stats(spark: SparkSession, target: str, fmt: str = "parquet", **options
     return typed_stats(spark.read.format(fmt).options(**options).load(target))
 
 
-def ensure_stats_table(spark: SparkSession, name: str, location: str | None = None) -> None:
-    """Create the catalog table ``name`` with the stats schema if it does not exist (idempotent)."""
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STATS_SCHEMA.fields)
+def ensure_stats_table(spark: SparkSession, name: str, location: str | None = None, by_batch: bool = False) -> None:
+    """Create the catalog table ``name`` with the stats schema if it does not exist (idempotent).
+
+    ``by_batch``: over a folder that streaming jobs write, one partition per stream and micro-batch.
+    """
+    columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in STATS_SCHEMA.fields]
+    parts = ""
+    if by_batch:
+        columns += ["stream_id string", "batch_id bigint"]
+        parts = " PARTITIONED BY (stream_id, batch_id)"
     where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet{where}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(columns)}) USING parquet{parts}{where}")
 
 
 def append_stats(df: DataFrame, target: str, fmt: str = "parquet", **options: str) -> None:

@@ -47,6 +47,14 @@ def read_topic(
     return reader.parquet(path).where(F.col("topic") == topic)
 
 
+def unique_records(records: DataFrame, within: str = "1 day") -> DataFrame:
+    """The stream without records whose key came before, such as those of a producer's retry.
+
+    Keys are remembered for the time ``within``, by the records' append times.
+    """
+    return records.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(["key"])
+
+
 def topic_records(key_text, envelope_text, topic: str = "stats"):
     """Columns of a record to publish: UTF-8 ``key`` and ``value`` bytes and the topic name."""
     return [

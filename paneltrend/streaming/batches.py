@@ -39,6 +39,18 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/stream_id={stream_id(df.sparkSession)}/batch_id={batch_id}")
 
 
+def batch_written(spark: SparkSession, table: str, batch_id: int) -> bool:
+    """Whether the current stream's micro-batch is in ``table``, written to its end."""
+    jvm = spark.sparkContext._jvm
+    mark = jvm.org.apache.hadoop.fs.Path(f"{table}/stream_id={stream_id(spark)}/batch_id={batch_id}/_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+
+
+def read_batch(spark: SparkSession, table: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """Rows that the current stream's micro-batch has written to ``table``."""
+    return spark.read.schema(schema).parquet(f"{table}/stream_id={stream_id(spark)}/batch_id={batch_id}")
+
+
 def count_batch(spark: SparkSession, table: str, batch_id: int) -> int:
     """Number of rows that the current stream's micro-batch has written to ``table``."""
     return spark.read.parquet(f"{table}/stream_id={stream_id(spark)}/batch_id={batch_id}").count()

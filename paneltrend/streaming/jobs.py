@@ -9,15 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from paneltrend.functions.envelopes import envelope_json
 from paneltrend.operators import events, history, trend
 from paneltrend.operators.arrivals import arrival_levels
+from paneltrend.operators.numbering import number_rows
 from paneltrend.plans.inputs import TOPIC_ARRIVAL, topic_panel
 from paneltrend.plans.topic import topic_rejects
-from paneltrend.schema import PREDICTED, STATS_COLUMNS, STATS_SCHEMA, TOPIC_SCHEMA
-from paneltrend.streaming.batches import count_batch, read_batches, skip_empty, write_batch
+from paneltrend.schema import PREDICTED, STATS_COLUMNS, STATS_SCHEMA
+from paneltrend.streaming.batches import batch_written, count_batch, read_batch, read_batches, skip_empty, write_batch
+from paneltrend.sources.landing import numbered_lines
 from paneltrend.sources.tables import materialize
 from paneltrend.sources.topic import topic_records, write_topic
 
@@ -138,7 +141,16 @@ def run_trend_stream(
     return _start(records, checkpoint, batch_fn, trigger)
 
 
-_LEDGER_SCHEMA = "path string, line_no int"
+LEDGER_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("topic_offset", T.LongType()),
+        T.StructField("uuid", T.StringType()),
+        T.StructField("message", T.StringType()),
+    ]
+)
 
 
 def run_ingest_stream(
@@ -152,43 +164,35 @@ def run_ingest_stream(
 ) -> StreamingQuery:
     """Landing lines to keyed envelopes on the topic: Kafka if ``servers`` are given, else a Parquet folder.
 
-    Splits bundles, keeps only ``message``, draws a fresh uuid per record and
-    publishes ``key`` = uuid bytes, ``value`` = ``{"message", "uuid"}`` JSON.
-    A (path, line_no) is published once: the ledger of published lines is
-    anti-joined, so a repeated listing or a restart publishes nothing twice. In the
-    folder, offsets rise in the order of path, line and place in the bundle, and from
-    batch to batch, so readers see records in the order they landed. Kafka numbers
-    records itself, and may get a batch twice if the job stops before its ledger is written.
-    """
-    from pyspark.sql.types import _parse_datatype_string
+    ``lines`` come from ``read_landing_files``, or carry their own ``line_no``. Splits bundles, keeps only
+    ``message``, draws a fresh uuid per record and publishes ``key`` = uuid bytes, ``value`` =
+    ``{"message", "uuid"}`` JSON, in the order of path, line and place in the bundle, batch after batch.
 
-    ledger_schema = _parse_datatype_string(_LEDGER_SCHEMA)
+    The ``ledger`` traces each record to its file and line. A batch's uuids and offsets are stored there
+    before it is published, and a retry publishes the stored ones, so no record ever gets a second id. In
+    the folder a retry replaces its batch. Kafka numbers records itself and may get a retried batch again,
+    under the same keys: ``sources.topic.unique_records`` leaves those out. A (path, line_no) in the ledger
+    isn't published again, whatever stream lists it.
+    """
 
     @skip_empty
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        unique = batch.dropDuplicates(["path", "line_no"])
-        done = read_batches(spark, ledger, ledger_schema, retried=batch_id).select("path", "line_no")
-        fresh = unique.join(done, ["path", "line_no"], "left_anti")
-        typed = events.typed_events(fresh, ["path", "line_no"])
-        files = events.split_bundle(typed, ["path", "line_no"])
-        ided = events.with_uuid(files).persist()
+        if not batch_written(spark, ledger, batch_id):
+            numbered = batch.dropDuplicates(["path", "line_no"]) if "line_no" in batch.columns else numbered_lines(batch)
+            before = read_batches(spark, ledger, LEDGER_SCHEMA, retried=batch_id)
+            fresh = numbered.join(before.select("path", "line_no").distinct(), ["path", "line_no"], "left_anti")
+            files = events.split_bundle(events.typed_events(fresh, ["path", "line_no"]), ["path", "line_no"])
+            last = before.agg(F.max("topic_offset")).first()[0]
+            first = 0 if last is None else last + 1
+            records = number_rows(events.with_uuid(files), ["path", "line_no", "pos"], "topic_offset", first)
+            write_batch(records.select(*LEDGER_SCHEMA.fieldNames()), ledger, batch_id)
+        records = read_batch(spark, ledger, LEDGER_SCHEMA, batch_id)
+        envelopes = topic_records(F.col("uuid"), envelope_json("message", "uuid"), topic)
         if servers:
-            write_topic(ided.select(*topic_records(F.col("uuid"), envelope_json("message", "uuid"), topic)), topic, servers=servers)
-        else:
-            write_batch(numbered(ided, batch_id), topic_sink, batch_id)
-        write_batch(fresh.select("path", "line_no").distinct(), ledger, batch_id)
-        ided.unpersist()
-
-    def numbered(files: DataFrame, batch_id: int) -> DataFrame:
-        sent = read_batches(files.sparkSession, topic_sink, TOPIC_SCHEMA, retried=batch_id).agg(F.max("offset")).first()[0]
-        first = 0 if sent is None else sent + 1
-        return files.orderBy("path", "line_no", "pos").select(
-            *topic_records(F.col("uuid"), envelope_json("message", "uuid"), topic),
-            F.lit(0).alias("partition"),
-            (F.monotonically_increasing_id() + first).alias("offset"),
-            F.current_timestamp().alias("timestamp"),
-            F.lit(0).alias("timestampType"),
-        )
+            write_topic(records.orderBy("topic_offset").select(*envelopes), topic, servers=servers)
+            return
+        place = [F.lit(0).alias("partition"), F.col("topic_offset").alias("offset"), F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType")]
+        write_batch(records.select(*envelopes, *place), topic_sink, batch_id)
 
     return _start(lines, checkpoint, batch_fn, trigger)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from paneltrend.functions import dates, values
 from paneltrend.operators.csvcells import explode_csv
+from paneltrend.operators.events import typed_events
 from paneltrend.operators.panel import to_panel
 
 
@@ -79,3 +80,18 @@ def test_quoted_fields_are_unquoted(spark):
     doc = 'a,note\n1,"x ""y"", z"\n'
     row = explode_csv(spark.createDataFrame([(doc,)], "body string"), "body", [], columns=["a", "note"]).first()
     assert (row["a"], row["note"]) == ("1", 'x "y", z')
+
+
+def test_stray_quotes_lose_no_character_and_split_no_line(spark):
+    doc = 'a,b,c\r\n1,5" x,2\n5,"q,\n""r"" ","s" t\n\n,,\n"open,3,4\n'
+    rows = explode_csv(spark.createDataFrame([(doc,), ('a,b\n' + '"' + 'x,' * 20_000 + '",1',)], "body string"), "body", [], columns=["a", "b", "c"]).collect()
+    assert [tuple(r) for r in rows[:4]] == [(1, "1", '5" x', "2"), (2, "5", 'q,\n"r" ', '"s" t'), (3, "", "", ""), (4, '"open', "3", "4")]
+    assert tuple(rows[4]) == (1, "x," * 20_000, "1", None)
+
+
+def test_json_objects_with_repeated_names_are_read(spark):
+    """The lines are made up: repeated names, text after the object, no object at all."""
+    lines = ['{"x":1,"message":"a","x":2}', '{"message":"a","message":["b",1]}', '{"message":"a"} {"message":"b"}', "{'message':'a'}", '["message"]', '{"message":null,"x":{"y":1,"y":2}}', "", '{"message":"a"']
+    got = typed_events(spark.createDataFrame([*enumerate(lines)], "n int, line string"), ["n"]).orderBy("n").collect()
+    assert [r.kind for r in got] == ["single", "bundle", "invalid", "invalid", "invalid", "other", "invalid", "invalid"]
+    assert (got[0].message, got[1].messages) == ("a", ["b", None])

@@ -8,11 +8,8 @@ import os
 import tempfile
 import uuid
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from paneltrend.plans import streams
 from paneltrend.schema import STATS_SCHEMA, TOPIC_SCHEMA
 from paneltrend.sources.topic import read_topic
 from paneltrend.streaming import jobs
@@ -202,14 +199,3 @@ def test_landed_files_reach_the_trend_in_order(spark):
     (report,) = spark.read.parquet(f"{work}/report").collect()
     assert (report["records"], report["accepted"], report["rejects"]) == (6, 3, 0)
     assert report["first_at"] == min(r["timestamp"] for r in records) and report["last_at"] == max(r["timestamp"] for r in records)
-
-
-def test_landed_lines_fill_a_new_catalog_table(spark):
-    """The landed line is made up."""
-    folder, before = tempfile.mkdtemp(prefix="landed-"), {t.name for t in spark.catalog.listTables()}
-    line = {"path": "a.jsonl", "line_no": 1, "received_at": dt.datetime(2024, 1, 1), "line": json.dumps({"message": _csv(0, 10)})}
-    types = [("path", pa.string()), ("line_no", pa.int32()), ("received_at", pa.timestamp("us", "UTC")), ("line", pa.string())]
-    pq.write_table(pa.Table.from_pylist([line], pa.schema(types)), f"{folder}/landing_events.parquet")
-    rows = streams.landing_to_stats_job(spark, folder).collect()
-    (created,) = {t.name for t in spark.catalog.listTables() if not t.isTemporary} - before
-    assert spark.table(created).collect() == rows and [(r["region_name"], r["hospitalized"]) for r in rows] == [("North", 10)]
