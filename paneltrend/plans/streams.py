@@ -20,6 +20,7 @@ from paneltrend.sources.tables import work_dir
 from paneltrend.sources.topic import read_topic as subscribe
 from paneltrend.streaming import jobs
 from paneltrend.streaming.batches import read_batches
+from paneltrend.streaming.live_index import create_index, read_index, run_live_index
 
 
 def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,6 +75,14 @@ def trend_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_batches(spark, f"{work}/stats", STATS_SCHEMA).drop("stream_id", "batch_id")
 
 
+def live_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep an index of the stored history current while topic records arrive; the last arrival of a region-day wins."""
+    work = work_dir(spark, "live-index")
+    create_index(history_days(spark, tables_dir), f"{work}/index")
+    _drain(run_live_index(_topic_stream(spark, tables_dir), f"{work}/index", f"{work}/checkpoint", f"{work}/rejects"))
+    return read_index(spark, f"{work}/index").select(*STATS_SCHEMA.fieldNames())
+
+
 def landing_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain landed lines into keyed envelopes on the topic; return the published records."""
     work = work_dir(spark, "ingest")

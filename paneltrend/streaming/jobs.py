@@ -19,7 +19,7 @@ from paneltrend.operators.numbering import number_rows
 from paneltrend.plans.inputs import TOPIC_ARRIVAL, topic_panel
 from paneltrend.plans.topic import topic_rejects
 from paneltrend.schema import PREDICTED, STATS_COLUMNS, STATS_SCHEMA
-from paneltrend.streaming.batches import batch_written, count_batch, read_batch, read_batches, skip_empty, write_batch
+from paneltrend.streaming.batches import batch_written, count_batch, read_batches, skip_empty, start, write_batch
 from paneltrend.sources.landing import numbered_lines
 from paneltrend.sources.tables import materialize
 from paneltrend.sources.topic import topic_records, write_topic
@@ -27,11 +27,6 @@ from paneltrend.sources.topic import topic_records, write_topic
 _PANEL_STATS = [c for c in STATS_COLUMNS if c not in PREDICTED]
 
 
-def _start(stream: DataFrame, checkpoint: str, batch_fn, trigger: dict | None) -> StreamingQuery:
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(batch_fn)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
-
-
 def run_panel_stream(records: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Topic records to panel rows, one per readable CSV line, appended to a Parquet folder.
 
@@ -82,7 +77,7 @@ def run_first_arrival_stream(records: DataFrame, sink: str, checkpoint: str, tri
         fresh = _drop_known(first, kept)
         write_batch(fresh.select(*schema.fieldNames()), sink, batch_id)
 
-    return _start(records, checkpoint, batch_fn, trigger)
+    return start(records, checkpoint, batch_fn, trigger)
 
 
 def score_batch(spark: SparkSession, batch: DataFrame, stored: DataFrame, lookback: int = 14) -> tuple[DataFrame, DataFrame]:
@@ -138,7 +133,7 @@ def run_trend_stream(
             write_batch(span.select("records", *counts, "first_at", "last_at"), report, batch_id)
         batch.unpersist()
 
-    return _start(records, checkpoint, batch_fn, trigger)
+    return start(records, checkpoint, batch_fn, trigger)
 
 
 LEDGER_SCHEMA = T.StructType(
@@ -187,7 +182,7 @@ def run_ingest_stream(
             first = 0 if last is None else last + 1
             records = number_rows(events.with_uuid(files), ["path", "line_no", "pos"], "topic_offset", first)
             write_batch(records.select(*LEDGER_SCHEMA.fieldNames()), ledger, batch_id)
-        records = read_batch(spark, ledger, LEDGER_SCHEMA, batch_id)
+        records = read_batches(spark, ledger, LEDGER_SCHEMA, only=batch_id)
         envelopes = topic_records(F.col("uuid"), envelope_json("message", "uuid"), topic)
         if servers:
             write_topic(records.orderBy("topic_offset").select(*envelopes), topic, servers=servers)
@@ -195,4 +190,4 @@ def run_ingest_stream(
         place = [F.lit(0).alias("partition"), F.col("topic_offset").alias("offset"), F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType")]
         write_batch(records.select(*envelopes, *place), topic_sink, batch_id)
 
-    return _start(lines, checkpoint, batch_fn, trigger)
+    return start(lines, checkpoint, batch_fn, trigger)
