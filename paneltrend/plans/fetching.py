@@ -15,6 +15,7 @@ from paneltrend.operators import bundles
 from paneltrend.operators.panel import to_panel as panel_of
 from paneltrend.plans.inputs import bulletin_rows
 from paneltrend.sources import bulletins as fetched
+from paneltrend.sources import downloads
 from paneltrend.sources.tables import read_table, work_dir
 from paneltrend.sources.topic import topic_records, write_topic
 
@@ -93,6 +94,23 @@ def bundle_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bundles.bundle_files(weekly, ["source", "week_start"])
 
 
+def needed_files(runs: DataFrame) -> DataFrame:
+    """Every file address that the calendar's runs need, once, with the number of runs that need it.
+
+    Production runs need the seven days before them, replay runs their range of days, others nothing.
+    """
+    days = F.when(F.col("mode") == "production", trailing_week_range("run_date"))
+    days = days.when(F.col("mode") == "simulation", backfill_day_range("run_date", "start_date", "end_date"))
+    wanted = runs.select("run_id", "url_template", F.explode(days).alias("day"))
+    wanted = wanted.select("run_id", dated_path_of("url_template", "day").alias("url")).distinct()
+    return wanted.groupBy("url").agg(F.count(F.lit(1)).alias("n_runs"))
+
+
+def download_runs(runs: DataFrame, fetch: downloads.Fetch = downloads.fetch_url, pause: float = 1.0) -> DataFrame:
+    """Download each file that the runs need, once however many share it: url, n_runs, attempts, status, message."""
+    return downloads.download(needed_files(runs), fetch, pause=pause)
+
+
 def weekly_fetch_bundle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Production runs: the seven daily files before each run date as one bundle, gaps reported.
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paneltrend.operators import geo, reports
+from paneltrend.operators import geo, reports, tiles
 from paneltrend.plans.inputs import stats
 from paneltrend.sources.tables import read_table
 
@@ -27,6 +29,12 @@ def regions_in_view(
     return geo.regions_in_view(shaped, bbox).select("istat_id", "min_lon", "min_lat", "max_lon", "max_lat")
 
 
+def region_map_tiles(spark: SparkSession, tables_dir: str, zooms: Sequence[int] = tuple(range(11))) -> DataFrame:
+    """The region shapes cut into map tiles, so that a map loads only what lies in view."""
+    shapes = geo.load_regions(_shapes(spark, tables_dir))
+    return tiles.map_tiles(shapes, ["istat_id", "label_it"], zooms)
+
+
 def _region_map(spark: SparkSession, tables_dir: str, shapes: DataFrame, how: str) -> DataFrame:
     counts = reports.region_counts(stats(spark, tables_dir))
     return geo.join_regions(shapes.select("istat_id", "label_it"), counts, how).select("istat_id", "label_it", "doc_count")
