@@ -18,6 +18,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
@@ -273,6 +274,22 @@ def added_up(shares: pa.Table) -> pa.Table:
     return pa.table(columns, [f.split()[0] for f in TEXTS.split(", ")])
 
 
+def frequent_words(counts: DataFrame, limit: int) -> pd.DataFrame:
+    """The ``limit`` most frequent words or slightly fewer, the most frequent first.
+
+    Only the words chosen reach the driver: the number of words of each frequency class tells where to
+    cut, and of the class that doesn't fit whole, words are taken by their hash.
+    """
+    kind = F.floor(F.log2("n") * 16)
+    chosen, room = F.lit(False), limit
+    for k, size in counts.groupBy(kind.alias("k")).count().orderBy(F.desc("k")).collect():  # some hundred classes
+        if size > room:
+            chosen |= (kind == k) & (F.col("word") < int(0.98 * room / size * 2**63))
+            break
+        chosen, room = kind >= k, room - size
+    return counts.where(chosen).toPandas().sort_values(["n", "word"], ascending=[False, True])
+
+
 def score_texts(docs: DataFrame, trained: Column, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """The ``keep`` columns (default: all) with each whole text's scores under a model of the rows where ``trained``.
 
@@ -284,10 +301,10 @@ def score_texts(docs: DataFrame, trained: Column, text: str = "text", keep: list
     own = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     keep = [c for c in (docs.columns if keep is None else keep) if c not in own]
     body = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
-    keyed = docs.select(body.alias("_bytes"), F.unhex(F.md5(body)).alias("text_key"), F.coalesce(trained, F.lit(False)).alias("trained"), *keep)
+    keyed = docs.select(body.alias("_bytes"), F.unhex(F.md5(body)).alias("text_key"), F.coalesce(trained, F.lit(False)).alias("trained"), F.struct(F.lit(None).alias("_none"), *keep).alias("_kept"))
     counts = stored(word_counts(keyed.where("trained")), "word-counts")
     total, distinct, texts = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), F.coalesce(F.max(F.when(F.col("word") == word_hash(END), F.col("n"))), F.lit(0))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY - 2).toPandas()
+    top = frequent_words(counts, VOCABULARY - 2)
     words = docs.sparkSession.sparkContext.broadcast(Words(top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64), total, distinct, texts))
 
     parts = max(1, math.ceil(total / TOKENS))
@@ -336,4 +353,4 @@ def score_texts(docs: DataFrame, trained: Column, text: str = "text", keep: list
     shares = counted.mapInArrow(scored, SHARES).unionByName(dealt.where("about IS NOT NULL").select("part", "batch", "about", *nothing))
     sums = shares.groupBy("batch").applyInArrow(added_up, TEXTS)
     by_text = sums.groupBy("text_key").agg(*[F.first(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
-    return keyed.select("text_key", *keep).join(by_text, "text_key").select(*keep, "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+    return keyed.select("text_key", "_kept").join(by_text, "text_key").select(*[F.col("_kept")[c].alias(c) for c in keep], "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
