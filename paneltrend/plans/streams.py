@@ -20,7 +20,7 @@ from paneltrend.sources.tables import work_dir
 from paneltrend.sources.topic import read_topic as subscribe
 from paneltrend.streaming import jobs
 from paneltrend.streaming.batches import read_batches
-from paneltrend.streaming.live_index import create_index, read_index, run_live_index
+from paneltrend.streaming.live_index import create_index, part_of, read_index, run_live_index
 
 
 def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,8 +33,8 @@ def _landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored history with one row per region-day, written once: no micro-batch has to aggregate it again."""
-    return tables.stored(history_days(spark, tables_dir), "history-days")
+    """The stored history with one row per region-day, written once in parts by region for the micro-batches."""
+    return tables.stored(history_days(spark, tables_dir).withColumn("part", part_of("region")), "history-days", by=["part"])
 
 
 def _drain(query) -> None:
@@ -72,7 +72,7 @@ def trend_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         _topic_stream(spark, tables_dir), stored, f"{work}/stats", f"{work}/checkpoint", rejects=f"{work}/rejects"
     )
     _drain(query)
-    return read_batches(spark, f"{work}/stats", STATS_SCHEMA).drop("stream_id", "batch_id")
+    return read_batches(spark, f"{work}/stats", jobs.SINK_SCHEMA).select(*STATS_SCHEMA.fieldNames())
 
 
 def live_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:

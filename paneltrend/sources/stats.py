@@ -37,13 +37,13 @@ def read_stats(spark: SparkSession, target: str, fmt: str = "parquet", **options
 def ensure_stats_table(spark: SparkSession, name: str, location: str | None = None, by_batch: bool = False) -> None:
     """Create the catalog table ``name`` with the stats schema if it does not exist (idempotent).
 
-    ``by_batch``: over a folder that streaming jobs write, one partition per stream and micro-batch.
+    ``by_batch``: over a folder that streaming jobs write, in partitions by stream, micro-batch and part.
     """
     columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in STATS_SCHEMA.fields]
     parts = ""
     if by_batch:
-        columns += ["stream_id string", "batch_id bigint"]
-        parts = " PARTITIONED BY (stream_id, batch_id)"
+        columns += ["stream_id string", "batch_id bigint", "part int"]
+        parts = " PARTITIONED BY (stream_id, batch_id, part)"
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(columns)}) USING parquet{parts}{where}")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,11 +44,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as a Parquet table in the shared folder and read it back.
+def stored(df: DataFrame, purpose: str, by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder, with subfolders ``by`` columns, and read it back.
 
     Smaller on disk than a checkpoint, so this is the way for rows that carry texts.
     """
     target = work_dir(df.sparkSession, purpose)
-    df.write.parquet(target)
+    df.write.partitionBy(*by).parquet(target)
     return df.sparkSession.read.schema(df.schema).parquet(target)

@@ -20,12 +20,16 @@ from paneltrend.plans.inputs import TOPIC_ARRIVAL, topic_panel
 from paneltrend.plans.topic import topic_rejects
 from paneltrend.schema import PREDICTED, STATS_COLUMNS, STATS_SCHEMA
 from paneltrend.streaming.batches import batch_written, count_batch, read_batches, skip_empty, start, write_batch
+from paneltrend.streaming.live_index import part_of
 from paneltrend.sources.landing import numbered_lines
 from paneltrend.sources.tables import materialize
 from paneltrend.sources.topic import topic_records, write_topic
 
 _PANEL_STATS = [c for c in STATS_COLUMNS if c not in PREDICTED]
 
+# Scored rows in the sink: the stats columns and the part that holds the region.
+SINK_SCHEMA = T.StructType([*STATS_SCHEMA.fields, T.StructField("part", T.IntegerType())])
+
 
 def run_panel_stream(records: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Topic records to panel rows, one per readable CSV line, appended to a Parquet folder.
@@ -87,11 +91,15 @@ def score_batch(spark: SparkSession, batch: DataFrame, stored: DataFrame, lookba
     accepted earlier (the first arrival wins). Each accepted row is fitted over
     itself and its region's ``lookback`` latest earlier days among stored rows
     and rows accepted before it, so any batching gives the same rows.
-    ``stored`` holds one row per (region, date) with the panel columns.
+    ``stored`` holds one row per (region, date) with the panel columns. If it lies in parts by region
+    (column ``part``), only those of the batch's regions are read, so the work doesn't grow with other regions.
     Returns the scored rows and the persisted input rows, to unpersist once written.
     """
     panel = topic_panel(batch)
     first = materialize(history.keep_first_arrival(panel, TOPIC_ARRIVAL))
+    if "part" in stored.columns:
+        touched = first.select(part_of("region")).distinct().collect()  # at most one row per part
+        stored = stored.where(F.col("part").isin([p for (p,) in touched]))
     fresh = arrival_levels(_drop_known(first, stored), TOPIC_ARRIVAL)
     context = history.history_context(stored, fresh, n=lookback)
     rows = fresh.select(*_PANEL_STATS, "level").persist()
@@ -109,8 +117,8 @@ def run_trend_stream(
 ) -> StreamingQuery:
     """Micro-batch trend job: decode, parse, skip stored days, fit each measure, append.
 
-    ``stored`` is the earlier stats history, one row per (region, date); rows
-    this job wrote in earlier batches join it as history. Unreadable records and
+    ``stored`` is the earlier stats history, one row per (region, date), in parts by region where it is
+    long; rows this job wrote in earlier batches join it as history. Unreadable records and
     lines go to ``rejects`` instead of stopping the stream. Empty batches write nothing.
     With ``rejects`` and ``report``, each batch adds a row to ``report``: what it read, accepted and
     rejected, and the span of append times it covered. A retried batch replaces its row.
@@ -122,10 +130,11 @@ def run_trend_stream(
         batch = batch.persist()
         if rejects:
             write_batch(topic_rejects(batch), rejects, batch_id)
-        written = read_batches(spark, sink, STATS_SCHEMA, retried=batch_id).select(*_PANEL_STATS)
-        history_now = stored.select(*_PANEL_STATS).unionByName(written)
+        written = read_batches(spark, sink, SINK_SCHEMA, retried=batch_id).select(*_PANEL_STATS, "part")
+        part = F.col("part") if "part" in stored.columns else part_of("region").alias("part")
+        history_now = stored.select(*_PANEL_STATS, part).unionByName(written)
         scored, rows = score_batch(spark, batch, history_now)
-        write_batch(scored, sink, batch_id)
+        write_batch(scored.withColumn("part", part_of("region")), sink, batch_id, by=["part"])
         rows.unpersist()
         if rejects and report:
             counts = [F.lit(count_batch(spark, table, batch_id)).cast("long").alias(name) for name, table in (("accepted", sink), ("rejects", rejects))]
