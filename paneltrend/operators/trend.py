@@ -369,3 +369,82 @@ def forecast_errors(
     return each.groupBy(key, "measure", "horizon").agg(
         n.alias("n"), (F.sum("error") / n).alias("mean_error"), (F.sum(F.abs("error")) / n).alias("mean_abs_error"), (F.sum("naive") / n).alias("naive_abs_error")
     )
+
+
+def _per_measure(measures: Sequence[str], fields) -> Column:
+    """One row per measure: its name and the columns that ``fields`` gives for its number and name."""
+    return F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), *fields(i, m)) for i, m in enumerate(measures)]))
+
+
+def turning_points(panel: DataFrame, key: str = "region", day: str = "date", measures: Sequence[str] = MEASURES, lookback: int = LOOKBACK) -> DataFrame:
+    """Where each measure's trend turns from fall to rise (``up``) or back (``down``), with the low point or peak behind it.
+
+    The trend's slope is that of the rolling line, judged exactly; flat rows neither make nor break a turn.
+    ``extreme`` is taken from the turn before (or the first row) to this one, at its earliest day
+    ``extreme_date``. ``panel`` holds one row per (key, day).
+    """
+
+    def slope(i: int, m: str) -> list[Column]:
+        exact = f"CAST(_n AS {_EXACT}) * _sxy{i} - CAST(_sx AS {_EXACT}) * _sy{i}"
+        return [F.col(m).cast("long").alias("value"), F.signum(F.expr(exact)).alias("slope")]
+
+    rows = _window_sums(panel, key, day, measures, lookback).select(key, F.col(day).alias("date"), _per_measure(measures, slope))
+    before = Window.partitionBy(key, "measure").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    turn = F.col("slope") * F.last(F.when(F.col("slope") != 0, F.col("slope")), ignorenulls=True).over(before) < 0
+    rows = rows.withColumn("direction", F.when(turn, F.when(F.col("slope") > 0, "up").otherwise("down")))
+    rows = rows.withColumn("wave", F.count("direction").over(before))
+    # A turn ends its wave and opens the next.
+    member = F.when(F.col("direction").isNull(), F.array("wave")).otherwise(F.array(F.col("wave"), F.col("wave") + 1))
+    ends = F.when(F.col("wave") == F.col("_wave"), F.col("direction"))
+    waves = rows.select("*", F.explode(member).alias("_wave")).groupBy(key, "measure", "_wave").agg(
+        F.max(F.when(ends.isNotNull(), F.col("date"))).alias("date"),
+        F.max(ends).alias("direction"),
+        F.min(F.struct("value", "date")).alias("_low"),
+        F.max(F.struct("value", (-F.unix_date("date")).alias("early"))).alias("_high"),
+    )
+    up = F.col("direction") == "up"
+    return waves.where(F.col("direction").isNotNull()).select(
+        key,
+        "measure",
+        "date",
+        "direction",
+        F.when(up, F.col("_low.value")).otherwise(F.col("_high.value")).alias("extreme"),
+        F.when(up, F.col("_low.date")).otherwise(F.date_from_unix_date(-F.col("_high.early"))).alias("extreme_date"),
+    )
+
+
+def best_lookbacks(
+    panel: DataFrame,
+    key: str = "region",
+    day: str = "date",
+    measures: Sequence[str] = MEASURES,
+    windows: Sequence[int] = tuple(range(2, 31)),
+    default: int = LOOKBACK + 1,
+) -> DataFrame:
+    """The number of records per key and measure whose line would have forecast the next record best.
+
+    Each row but a key's first is forecast from its latest earlier rows, for every number in ``windows``.
+    ``best_error`` is the mean miss of ``best_window`` (the shortest on a tie), ``default_error`` that of
+    ``default`` records. ``panel`` holds one row per (key, day).
+    """
+    x = day_number(day)
+    totals = {"n": F.lit(1), "sx": x, "sxx": x * x}
+    for i, m in enumerate(measures):
+        totals |= {f"sy{i}": F.col(m).cast("long"), f"sxy{i}": x * F.col(m)}
+    order = Window.partitionBy(key).orderBy(day)
+    running = F.struct(*[F.sum(c).over(order).cast("long").alias(name) for name, c in totals.items()]).alias("_sums")
+    # The sums over any latest rows are the running sums just before minus those before the first of them.
+    recent = F.collect_list("_sums").over(order.rowsBetween(-max(*windows, default) - 1, -1))
+    rows = panel.select(key, x.alias("_t"), *measures, day, running).withColumn("_recent", recent).where(F.size("_recent") > 0)
+    rows = rows.select(key, "_t", *measures, "_recent", F.explode(F.array(*[F.lit(w) for w in sorted({*windows, default})])).alias("window"))
+    last, dropped = F.element_at("_recent", -1), F.get("_recent", F.size("_recent") - 1 - F.col("window"))
+    sums = [(last[name] - F.coalesce(F.when(F.size("_recent") > F.col("window"), dropped[name]), F.lit(0))).alias(f"_{name}") for name in totals]
+    fitted = _with_fit_columns(rows.select(key, "_t", "window", *measures, *sums), "_n", "_sx", "_sxx", "_t", _pairs(measures))
+    misses = fitted.select(key, "window", _per_measure(measures, lambda i, m: [F.abs(F.col(f"_q{i}") - F.col(m)).alias("miss")]))
+    summed = misses.groupBy(key, "measure", "window").agg(F.count(F.lit(1)).alias("n"), F.sum("miss").alias("total"))
+    best = summed.groupBy(key, "measure").agg(
+        F.max("n").alias("n"),
+        F.min(F.when(F.col("window").isin(list(windows)), F.struct("total", "window"))).alias("_best"),
+        F.max(F.when(F.col("window") == default, F.col("total"))).alias("_default"),
+    )
+    return best.select(key, "measure", "n", F.col("_best.window").alias("best_window"), (F.col("_best.total") / F.col("n")).alias("best_error"), (F.col("_default") / F.col("n")).alias("default_error"))

@@ -35,6 +35,11 @@ def missing_days_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fetched.missing_days(read_table(spark, tables_dir, "bulletins"))
 
 
+def fetch_window_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per publisher, how many files appear or change after the weekly run's seven days."""
+    return fetched.fetch_window_report(read_table(spark, tables_dir, "bulletins"))
+
+
 def explode_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six panel columns of every data line of every status-200 bulletin, as text."""
     return bulletin_rows(spark, tables_dir)

@@ -90,6 +90,16 @@ def score_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regression.score_lines(rows.select("region", "date").distinct(), lines)
 
 
+def trend_turning_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each region's trend turned, and the peak or low point behind each turn."""
+    return trend.turning_points(history_days(spark, tables_dir))
+
+
+def lookback_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many records the trend should look back on, per region and measure."""
+    return trend.best_lookbacks(history_days(spark, tables_dir))
+
+
 def fit_series_model(spark: SparkSession, tables_dir: str, region: str = "03") -> DataFrame:
     """An MLlib linear model of each measure against day number on one region's whole series."""
     series = stats(spark, tables_dir).where(F.col("region") == region)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 OK_STATUS = 200
@@ -75,3 +75,27 @@ def missing_days(bulletins: DataFrame) -> DataFrame:
     return joined.where(F.coalesce(F.col("_ok"), F.lit(0)) == 0).select(
         "source", "file_date", F.coalesce(F.col("n_failed"), F.lit(0)).cast("long").alias("n_failed")
     )
+
+
+def fetch_window_report(bulletins: DataFrame, window: int = 7) -> DataFrame:
+    """Per source, how late its files appear and still change: what a run that looks back ``window`` days misses.
+
+    A file appears with its first successful fetch and changes with each later one whose body differs from
+    the fetch before. Lags count from the file's day to the day of the fetch. Bodies are compared by
+    their digests, so no sort carries them.
+    """
+    lag = F.datediff(F.to_date("fetched_at"), "file_date")
+    fetches = bulletins.where(F.col("status") == OK_STATUS).select("source", "file_date", "fetched_at", "fetch_id", lag.alias("lag"), F.sha2(F.coalesce("body", F.lit("")), 256).alias("_digest"))
+    before = F.lag("_digest").over(Window.partitionBy("source", "file_date").orderBy("fetched_at", "fetch_id"))
+    news = fetches.withColumn("_before", before).where(F.col("_before").isNull() | (F.col("_before") != F.col("_digest")))
+    first = F.col("_before").isNull()
+    files = news.groupBy("source", "file_date").agg(
+        F.max(F.when(first, F.col("lag"))).alias("_appears"), F.max(F.when(~first, F.col("lag"))).alias("_changes"), F.max("lag").alias("_needed")
+    )
+    return files.groupBy("source").agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.count_if(F.col("_appears") > window).alias("late_files"),
+        F.count("_changes").alias("changed_files"),
+        F.count_if(F.col("_changes") > window).alias("late_changes"),
+        F.max("_needed").alias("days_needed"),
+    )
