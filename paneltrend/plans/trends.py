@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paneltrend.operators import regression, trend
+from paneltrend.operators import outlook, regression, trend
 from paneltrend.operators.csvcells import explode_csv
 from paneltrend.operators.history import keep_first_arrival
 from paneltrend.operators.panel import PANEL_COLUMNS, line_reject_reason, missing_header_column, typed_panel_columns
@@ -100,6 +100,11 @@ def lookback_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trend.best_lookbacks(history_days(spark, tables_dir))
 
 
+def intensive_care_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each region's intensive-care count a week ahead, predicted from its home and hospital cases."""
+    return outlook.predict_ahead(history_days(spark, tables_dir))
+
+
 def fit_series_model(spark: SparkSession, tables_dir: str, region: str = "03") -> DataFrame:
     """An MLlib linear model of each measure against day number on one region's whole series."""
     series = stats(spark, tables_dir).where(F.col("region") == region)
