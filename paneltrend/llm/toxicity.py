@@ -27,16 +27,18 @@ MIN_TOXIC = 3  # toxic texts that an entry must cover
 MAX_CLEAN_SHARE = 0.05  # of the texts holding an entry that may be clean
 STEMS = range(3, 9)  # letters of a word stem
 
-TOKEN = regex.compile(r"\p{L}+|[.!?;:\n]")
+TOKEN = regex.compile(r"\p{L}+(?:(?<=n)['’]t(?!\p{L}))?|[.!?;:\n]")  # words, contractions with "not", ends of clauses
 
 # Closed word classes of the grammar.
 CLASSES = {
-    "target": "you your yours yourself u he him she her they them these those people tu toi vous te du dich ihr euch usted ustedes ellos".split(),
-    "negation": "not no never isn't aren't wasn't don't doesn't didn't nobody nicht kein keine nie pas jamais aucun nunca ningún".split(),
+    "target": "you your yours yourself u he him she her they them these those people tu toi du ihr usted ustedes ellos".split(),
+    "object": "te vous dich euch ihn".split(),  # may stand before the verb that is done to them
+    "intent": "will gonna going want must should let ll werde werden wollen will soll vais va veux allons voy vamos quiero".split(),
+    "negation": "not no never cannot nobody nicht kein keine nie pas jamais aucun nunca ningún".split(),  # and words in n't
     "report": "said says say saying called calls wrote writes claimed quoted quote allegedly sagte schrieb dit écrit dijo escribió".split(),
     "threat": "kill hurt destroy beat stab shoot burn punch töten schlagen tuer frapper matar golpear".split(),
 }
-THREAT_WEIGHT = 3.0
+THREAT_ODDS = 2.0  # log odds of a text whose only match is a plain threat
 
 
 class Transducer:
@@ -56,13 +58,30 @@ class Transducer:
 SYMBOLS = ("other", "insult", *CLASSES)
 
 
-def within(opener: str, words: int, factors: dict[str, float]) -> Transducer:
-    """Weighs symbols by ``factors`` if they come at most ``words`` words after an ``opener``."""
-    steps = {(s, opener): (words, factors.get(opener, 1.0) if s else 1.0) for s in range(words + 1)}
-    steps |= {(s, symbol): (s - 1, f) for s in range(1, words + 1) for symbol, f in factors.items() if symbol != opener}
+def within(openers: tuple[str, ...], words: int, factors: dict[str, float]) -> Transducer:
+    """Weighs symbols by ``factors`` if they come at most ``words`` words after one of the ``openers``."""
+    steps = {(s, o): (words, factors.get(o, 1.0) if s else 1.0) for s in range(words + 1) for o in openers}
+    steps |= {(s, symbol): (s - 1, f) for s in range(1, words + 1) for symbol, f in factors.items() if symbol not in openers}
     return Transducer(steps, words + 1, fading=True)
 
 
+def threatening(words: int, factor: float) -> Transducer:
+    """Finds threats: a violent verb at most ``words`` words before its target, or after an object.
+
+    The later of the two words gets ``factor``. Verbs, targets and objects by themselves count nothing.
+    States up to ``words`` await a target, those above a verb.
+    """
+    steps = {}
+    for state in range(2 * words + 1):
+        verb, aimed = 0 < state <= words, state > words
+        later = 0 if state in (0, 1, words + 1) else state - 1
+        steps |= {(state, symbol): (later, 1.0) for symbol in SYMBOLS}
+        steps[state, "threat"] = (0, factor) if aimed else (words, 0.0)
+        steps[state, "target"] = (0, factor) if verb else (later, 0.0)
+        steps[state, "object"] = (0, factor) if verb else (2 * words, 0.0)
+    return Transducer(steps, 2 * words + 1)
+
+
 def compose(a: Transducer, b: Transducer) -> Transducer:
     """The machine that runs both and multiplies their factors."""
     steps = {}
@@ -74,13 +93,23 @@ def compose(a: Transducer, b: Transducer) -> Transducer:
     return Transducer(steps, a.states * b.states)
 
 
-ADDRESSED = within("target", 4, {"insult": 1.25})
-NEGATED = within("negation", 3, {"insult": 0.3, "threat": 0.1})
-# Once speech is reported, the rest of the clause is.
-REPORTED = Transducer({(0, "report"): (1, 1.0), (1, "insult"): (1, 0.5), (1, "threat"): (1, 0.3)}, 2)
-# A threat counts where it follows or precedes its target closely; alone it is an ordinary verb.
-THREATENING = Transducer({(0, "threat"): (0, 0.0), (0, "target"): (1, 1.0), (1, "threat"): (1, 1.0)}, 2)
-GRAMMAR = reduce(compose, [ADDRESSED, NEGATED, REPORTED, THREATENING])
+def threat(factor: float) -> dict[str, float]:
+    """The factor for every symbol that may complete a threat."""
+    return dict.fromkeys(("threat", "target", "object"), factor)
+
+
+GRAMMAR = reduce(
+    compose,
+    [
+        within(("target", "object"), 4, {"insult": 1.25}),
+        within(("negation",), 3, {"insult": 0.3, **threat(0.1)}),
+        # Once speech is reported, the rest of the clause is.
+        Transducer({(0, "report"): (1, 1.0), **{(1, symbol): (1, f) for symbol, f in {"insult": 0.5, **threat(0.3)}.items()}}, 2),
+        # "They beat them" tells of something; "I will beat them" threatens.
+        within(("intent",), 5, threat(2.0)),
+        threatening(3, 0.5),
+    ],
+)
 
 
 def stems(word: str) -> list[str]:
@@ -94,6 +123,7 @@ class Scorer:
     def __init__(self, entries: dict[str, float], prior: float):
         self.entries, self.prior = entries, prior
         self.classes = {w: c for c, words in CLASSES.items() for w in words}
+        self.threat = max(0.0, THREAT_ODDS - prior)
         self.known: dict[str, float] = {}
 
     def insult(self, word: str) -> float:
@@ -103,6 +133,10 @@ class Scorer:
         self.known[word] = found = max((self.entries.get(s, 0.0) for s in stems(word)), default=0.0)
         return found
 
+    def symbol(self, word: str) -> str:
+        """The word's class in the grammar, apart from insults."""
+        return "negation" if word.endswith(("'t", "’t")) else self.classes.get(word, "other")
+
     def clauses(self, text: str) -> list[float]:
         """Scores of the matched clauses of a text."""
         known, found = self.known, []
@@ -118,9 +152,9 @@ class Scorer:
                 state, score = 0, 0.0
                 continue
             weight = known.get(token, 0.0)
-            symbol = "insult" if weight else self.classes.get(token, "other")
+            symbol = "insult" if weight else self.symbol(token)
             state, factor = GRAMMAR.steps[state, symbol]
-            score += factor * (weight or (THREAT_WEIGHT if symbol == "threat" else 0.0))
+            score += factor * (weight or (self.threat if symbol in ("threat", "target", "object") else 0.0))
         return [*found, score] if score else found
 
     def score(self, text: str | None) -> float:
