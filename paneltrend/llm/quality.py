@@ -2,7 +2,7 @@
 
 Fixed cutoffs fit one kind of text. Here every document gets a few ratios, a quantile sketch per
 (language, source) learns what is usual there, and a document is rejected when a ratio lies far
-above the usual spread of its group. Sketches of small groups are merged into their language's.
+above the usual spread of its group. The smaller a group, the more its limits lean on its language's.
 Everything runs as DataFrame functions.
 """
 
@@ -28,7 +28,7 @@ RATIOS = {
     "repeat_word_share": ("n_repeat_words", "n_words", 0.11),
 }
 SPREADS = 4.0  # spreads above the median at which a ratio counts as unusual
-MIN_GROUP = 200  # judged documents from which a (language, source) group stands on its own
+GROUP_WEIGHT = 200  # judged documents at which a group's own limits count as much as its language's
 
 
 def _let(value: Column, body) -> Column:
@@ -52,21 +52,27 @@ def _covered_words(keys: Column) -> Column:
     """Number of words that lie in windows whose key occurs more than once.
 
     Each window becomes one long, its key rounded down to a multiple of the number of windows plus
-    its position, so that one plain sort brings equal windows together in text order.
+    its position, so that one plain sort brings equal windows together in text order. Windows that
+    only share the rounded key are told apart afterwards by their whole keys.
     """
     n = F.size(keys).cast("long")
 
     def starts(s):
         key = lambda x: x - F.pmod(x, n)
         equal = lambda x, j: F.coalesce(key(F.get(s, j)) == key(x), F.lit(False))
-        return F.sort_array(F.transform(F.filter(s, lambda x, i: equal(x, i + 1) | equal(x, i - 1)), lambda x: F.pmod(x, n)))
+        likely = F.filter(s, lambda x, i: equal(x, i + 1) | equal(x, i - 1))
+        return F.sort_array(F.transform(likely, lambda x: F.struct(F.get(keys, F.pmod(x, n).cast("int")).alias("key"), F.pmod(x, n).alias("at"))))
+
+    def certain(s):
+        equal = lambda x, j: F.coalesce(F.get(s, j)["key"] == x["key"], F.lit(False))
+        return F.sort_array(F.transform(F.filter(s, lambda x, i: equal(x, i + 1) | equal(x, i - 1)), lambda x: x["at"]))
 
     def covered(p):
         reach = F.transform(p, lambda x, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get(p, i + 1) - x, F.lit(3).cast("long"))))
         return F.aggregate(reach, F.lit(0).cast("long"), lambda total, x: total + x)
 
     ordered = F.sort_array(F.transform(keys, lambda x, i: x - F.pmod(x, n) + i))
-    return _let(_let(ordered, starts), covered)
+    return _let(_let(_let(ordered, starts), certain), covered)
 
 
 def _repeat_words(words: Column) -> Column:
@@ -113,13 +119,19 @@ def _ratio(name: str) -> Column:
     return F.col(top) / F.greatest(F.col(bottom), F.lit(1))
 
 
-def learned_limits(measured: DataFrame, lang: str = "lang", source: str = "source", min_group: int = MIN_GROUP) -> DataFrame:
+def _limit(sketch: Column, least: float) -> Column:
+    mid, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
+    return mid + SPREADS * F.greatest(upper - mid, F.lit(least))
+
+
+def learned_limits(measured: DataFrame, lang: str = "lang", source: str = "source", group_weight: int = GROUP_WEIGHT) -> DataFrame:
     """Upper limits of each ratio per (language, source), from mergeable quantile sketches.
 
     One row per group with ``limit_<ratio>``: the median plus SPREADS times the distance from the
-    median to the upper quartile, that distance being at least the ratio's least spread. A group
-    with fewer than ``min_group`` judged documents takes the limits of its whole language, made by
-    merging the sketches of its sources. Null languages and sources form groups of their own.
+    median to the upper quartile, that distance being at least the ratio's least spread. The limit is
+    the mean of the group's own and its whole language's, made by merging the sketches of its sources;
+    the group's counts by its number of judged documents, the language's as ``group_weight`` of them.
+    Null languages and sources form groups of their own.
     """
     judged = measured.where(~F.col("base_failed"))
     sketches = judged.groupBy(F.col(lang).alias("_lang"), F.col(source).alias("_source")).agg(
@@ -129,9 +141,8 @@ def learned_limits(measured: DataFrame, lang: str = "lang", source: str = "sourc
     both = sketches.join(merged, F.col("_lang").eqNullSafe(F.col("_whole")))
     limits = []
     for r, (_, _, least) in RATIOS.items():
-        sketch = F.when(F.col("_n") >= min_group, F.col(f"_k_{r}")).otherwise(F.col(f"_m_{r}"))
-        mid, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        limits.append((mid + SPREADS * F.greatest(upper - mid, F.lit(least))).alias(f"limit_{r}"))
+        own, whole = (_limit(F.col(f"{sketch}_{r}"), least) for sketch in ("_k", "_m"))
+        limits.append(((F.col("_n") * own + group_weight * whole) / (F.col("_n") + group_weight)).alias(f"limit_{r}"))
     return both.select("_lang", "_source", *limits)
 
 
