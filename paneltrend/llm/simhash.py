@@ -1,9 +1,9 @@
 """Near-duplicate documents by SimHash fingerprints that differ in few bits.
 
 Finding close fingerprints follows the generalised pigeonhole principle. The 64 bits are dealt to
-four parts of 16, correlated bits together. If two fingerprints differ in at most ``d`` bits, then
-for any thresholds t1..t4 of at least -1 with sum(ti + 1) = d + 1, they differ in at most ti bits
-in some part i. Each fingerprint picks its own thresholds: dynamic programming over the parts finds
+parts, correlated bits together: four of 16, or three wider ones when there are so many fingerprints
+that too many would share 16 bits. If two fingerprints differ in at most ``d`` bits, then for any
+thresholds ti of at least -1 with sum(ti + 1) = d + 1, they differ in at most ti bits in some part i. Each fingerprint picks its own thresholds: dynamic programming over the parts finds
 those with the fewest candidates, estimated from the counts of all part values. It then probes the
 index within these thresholds, and the join verifies the whole distance.
 
@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 from paneltrend.llm.components import connected_components
 from paneltrend.sources.tables import materialize, stored
 
-PARTS, WIDTH = 4, 16
-VALUES = 1 << WIDTH
+MANY = 1_000_000  # fingerprints above which the parts are wider
 DENSE = 256  # candidates and probes above which a fingerprint is linked through common neighbours
 CHUNK = 1 << 15  # shingles hashed at once
 
@@ -71,8 +70,16 @@ def _bits(prints: np.ndarray) -> np.ndarray:
     return np.unpackbits(prints.astype("<i8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
 
 
+def part_widths(count: int) -> list[int]:
+    """Bits of each part for ``count`` fingerprints.
+
+    Evenly spread, a probe of 16 bits finds count / 2**16 candidates, one of 21 bits count / 2**21.
+    """
+    return [22, 21, 21] if count > MANY else [16] * 4
+
+
 def correlated_parts(prints: DataFrame) -> list[list[int]]:
-    """The 64 bit numbers in PARTS groups, each filled with bits that tend to be set together."""
+    """The 64 bit numbers in the parts that suit the number of ``prints``, bits that tend to be set together in one part."""
 
     def pairs(batches):
         total, n = np.zeros((64, 64)), 0
@@ -93,10 +100,10 @@ def correlated_parts(prints: DataFrame) -> list[list[int]]:
     link = np.abs(both - np.outer(mean, mean)) / np.outer(spread, spread)
     np.fill_diagonal(link, 0)
     left, parts = list(range(64)), []
-    while left:
+    for width in part_widths(n):
         part = [max(left, key=lambda b: link[b, left].sum())]
         left.remove(part[0])
-        while len(part) < WIDTH:
+        while len(part) < width:
             part.append(max(left, key=lambda b: link[b, part].sum()))
             left.remove(part[-1])
         parts.append(part)
@@ -105,48 +112,61 @@ def correlated_parts(prints: DataFrame) -> list[list[int]]:
 
 def part_values(prints: np.ndarray, parts: list[list[int]]) -> np.ndarray:
     """Each fingerprint's value in each part, as keys that also number the part: shape (parts, n)."""
-    out = np.empty((len(parts), len(prints)), np.int64)
+    out, first = np.empty((len(parts), len(prints)), np.int64), 0
     for i, part in enumerate(parts):
-        out[i] = i * VALUES
+        out[i] = first
         for k, bit in enumerate(part):
             out[i] += ((prints >> bit) & 1) << k
+        first += 1 << len(part)
     return out
 
 
+def _flipped(keys: np.ndarray, mask: int, first: int) -> np.ndarray:
+    """Keys of a part that starts at key ``first``, with the bits of ``mask`` flipped in their values."""
+    return ((keys - first) ^ mask) + first
+
+
 def candidate_counts(prints: DataFrame, parts: list[list[int]], max_bits: int) -> np.ndarray:
-    """Fingerprints within 0..max_bits bits of every value of every part: (max_bits + 1, PARTS * VALUES).
+    """Fingerprints within 0..max_bits bits of every value of every part: (max_bits + 1, values of all parts).
 
-    The counts of part values cover all fingerprints; their number is fixed by the width of a part.
+    The counts cover all fingerprints. Their number is fixed by the parts' widths (8.4 million at most), and
+    they stop at DENSE + 1, as no fingerprint looks at more candidates than DENSE.
     """
+    size = sum(1 << len(part) for part in parts)
 
     def count(batches):
-        total = np.zeros(len(parts) * VALUES, np.int64)
+        total = np.zeros(size, np.int64)
         for b in batches:
-            total += np.bincount(part_values(b.column(0).to_numpy(), parts).ravel(), minlength=len(total))
+            seen, n = np.unique(part_values(b.column(0).to_numpy(), parts), return_counts=True)
+            total[seen] += n
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["k", "n"])
 
-    got = prints.select("fp").mapInArrow(count, "k long, n long").groupBy("k").agg(F.sum("n").alias("n")).toPandas()
-    exact = np.zeros((max_bits + 1, len(parts) * VALUES), np.int64)
-    exact[0, got["k"].to_numpy(np.int64)] = got["n"].to_numpy(np.int64)
-    everything = np.arange(exact.shape[1])
-    for bit in range(WIDTH):
-        exact[1:] = exact[1:] + exact[:-1][:, everything ^ (1 << bit)]
-    return np.cumsum(exact, axis=0)
+    got = prints.select("fp").mapInArrow(count, "k long, n long").groupBy("k").agg(F.least(F.sum("n"), F.lit(DENSE + 1)).cast("int").alias("n")).toPandas()
+    exact = np.zeros((max_bits + 1, size), np.int32)
+    exact[0, got["k"].to_numpy(np.int64)] = got["n"].to_numpy()
+    first = 0
+    for part in parts:
+        here = exact[:, first : first + (1 << len(part))]
+        values = np.arange(here.shape[1])
+        for bit in range(len(part)):
+            here[1:] += here[:-1][:, values ^ (1 << bit)]
+        first += len(values)
+    return np.minimum(np.cumsum(exact, axis=0), DENSE + 1).astype(np.uint16)
 
 
-def allocate(values: np.ndarray, within: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+def allocate(values: np.ndarray, within: np.ndarray, max_bits: int, widths: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """Thresholds of each part (-1: not probed) with the fewest candidates and probes, and that cost.
 
     Dynamic programming: after each part, the least cost of having given out b of the
     ``max_bits + 1`` units, a part with threshold t taking t + 1.
     """
     units, n = max_bits + 1, values.shape[1]
-    probes = np.cumsum([1, WIDTH, WIDTH * (WIDTH - 1) // 2][:units])
     best = np.full((units + 1, n), np.inf)
     best[0] = 0
     taken = np.zeros((len(values), units + 1, n), np.int8)
-    for i, value in enumerate(values):
+    for i, (value, width) in enumerate(zip(values, widths, strict=True)):
+        probes = np.cumsum([1, width, width * (width - 1) // 2][:units])
         new = best.copy()
         for t in range(units):
             cost = within[t, value] + probes[t]
@@ -162,9 +182,9 @@ def allocate(values: np.ndarray, within: np.ndarray, max_bits: int) -> tuple[np.
     return thresholds, best[units]
 
 
-def _masks(t: int) -> list[int]:
+def _masks(t: int, width: int) -> list[int]:
     """Part values to flip so as to differ in at most ``t`` bits."""
-    ones = [1 << b for b in range(WIDTH)]
+    ones = [1 << b for b in range(width)]
     return [0, *(ones if t else []), *([x | y for x in ones for y in ones if x < y] if t > 1 else [])]
 
 
@@ -177,7 +197,8 @@ def close_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
         raise ValueError("max_bits must be 0, 1 or 2")
     parts = correlated_parts(prints)
     within = candidate_counts(prints, parts, max_bits)
-    sent = prints.sparkSession.sparkContext.broadcast(within)  # its size is fixed by WIDTH and PARTS
+    sent = prints.sparkSession.sparkContext.broadcast(within)  # 50 MB at most, fixed by the widths
+    widths = [len(part) for part in parts]
 
     def dealt(batches):
         """Rows of three kinds: 0 index entry, 1 probe, 2 fingerprint in a large group."""
@@ -185,16 +206,17 @@ def close_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
         for batch in batches:
             fp = batch.column(0).to_numpy()
             values = part_values(fp, parts)
-            thresholds, cost = allocate(values, within, max_bits)
+            thresholds, cost = allocate(values, within, max_bits, widths)
             dense = cost > DENSE
             keys, owners, kinds = [np.zeros(int(dense.sum()), np.int64)], [fp[dense]], [2]
-            for i, value in enumerate(values):
+            for i, (value, width) in enumerate(zip(values, widths, strict=True)):
+                first = sum(1 << w for w in widths[:i])
                 listed = within[0, value] <= DENSE
                 keys, owners, kinds = [*keys, value[listed]], [*owners, fp[listed]], [*kinds, 0]
                 for t in range(max_bits + 1):
                     probing = (thresholds[i] >= t) & ~dense
-                    for mask in _masks(t)[len(_masks(t - 1)) if t else 0 :]:
-                        keys, owners, kinds = [*keys, value[probing] ^ mask], [*owners, fp[probing]], [*kinds, 1]
+                    for mask in _masks(t, width)[len(_masks(t - 1, width)) if t else 0 :]:
+                        keys, owners, kinds = [*keys, _flipped(value[probing], mask, first)], [*owners, fp[probing]], [*kinds, 1]
             kind = np.repeat(np.array(kinds, np.int32), [len(k) for k in keys])
             yield pa.RecordBatch.from_arrays([pa.array(kind), pa.array(np.concatenate(keys)), pa.array(np.concatenate(owners))], ["kind", "key", "fp"])
 
