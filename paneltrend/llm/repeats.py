@@ -27,6 +27,7 @@ LENGTH, KEY = 200, 40
 BEFORE = LENGTH - KEY  # bytes before an anchor that a string around it can reach
 SHALLOW = 8 * 8  # bytes that multikey quicksort looks at
 HELD = 50_000  # distinct surroundings of one key that a task sorts at once (18 MB)
+HOT_ROWS, HOT_VALUES = 10_000, 1_000  # rows from which a value is frequent, and how many such values are broadcast
 BLOCK = 20_000  # suffixes after which a task sorts what it has gathered
 
 MASK = (1 << 64) - 1
@@ -257,6 +258,18 @@ def _window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array([text] * n, pa.binary()), pa.array(np.arange(n, dtype=np.int32) + place - len(before)), pa.array([copies] * n, pa.int64())], ["hash", "text_key", "first", "copies"])
 
 
+def _of_repeated(rows: DataFrame, by: list[str], counts: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``by`` values ``counts`` lists, without bringing the rows of a frequent value together.
+
+    ``counts`` has the ``by`` columns and ``n``, how many rows each has. The most frequent values, HOT_VALUES at
+    most, are broadcast and their rows stay where they are; only the others are joined by a shuffle.
+    """
+    hot = counts.where(F.col("n") >= HOT_ROWS).orderBy(F.desc("n")).limit(HOT_VALUES).select(*by, F.lit(True).alias("_hot"))
+    marked = rows.join(F.broadcast(hot), by, "left")
+    there = marked.where("_hot").drop("_hot")
+    return there.unionByName(marked.where("_hot IS NULL").drop("_hot").join(counts.select(*by), by, "left_semi"))
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(text_key, first, last): byte ranges [first, last) of repeated strings, overlaps not merged.
 
@@ -272,13 +285,13 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
     listed = stored(texts.select("text_key", "_bytes").mapInArrow(find, "text_key binary, places array<int>, keys array<long>, arounds array<long>").withColumn("row", F.monotonically_increasing_id()), "anchors")
     every = listed.select("row", F.explode(F.arrays_zip("places", "keys", "arounds")).alias("a")).select("row", F.col("a.places").alias("place"), F.col("a.keys").alias("key"), F.col("a.arounds").alias("around"))
-    often = every.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    kept = stored(every.join(often, "key", "left_semi"), "repeated-anchors")
+    often = every.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    kept = stored(_of_repeated(every, ["key"], often), "repeated-anchors")
 
     kinds = kept.groupBy("key", "around").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "place")).alias("at"))
     per_key = kinds.groupBy("key").agg(F.count(F.lit(1)).alias("kinds"))
     names = listed.select("row", "text_key")
-    full = kept.join(kinds.where("copies > 1").select("key", "around"), ["key", "around"], "left_semi").groupBy("row").agg(F.collect_list("place").alias("places"))
+    full = _of_repeated(kept, ["key", "around"], kinds.where("copies > 1").withColumnRenamed("copies", "n")).groupBy("row").agg(F.collect_list("place").alias("places"))
     settled = full.join(names, "row").select("text_key", F.explode("places").alias("place")).select("text_key", F.greatest(F.col("place") - BEFORE, F.lit(0)).alias("first"), (F.col("place") + LENGTH).alias("last"))
 
     open_kinds = kinds.join(per_key.where("kinds > 1"), "key").select(F.col("at.row").alias("row"), F.struct("key", "at.place", "copies", "kinds").alias("w"))
