@@ -28,8 +28,7 @@ def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    reader = spark.readStream.schema(LANDING_SCHEMA).option("pathGlobFilter", "landing_events.parquet")
-    return reader.parquet(tables_dir)
+    return spark.readStream.schema(LANDING_SCHEMA).parquet(tables.stream_path(tables_dir, "landing_events"))
 
 
 def _history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
