@@ -24,7 +24,7 @@ from paneltrend.streaming.live_index import create_index, part_of, read_index, r
 
 
 def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return subscribe(spark, path=tables_dir, glob="topic_records.parquet")
+    return subscribe(spark, path=tables.stream_path(tables_dir, "topic_records"))
 
 
 def _landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,3 +34,7 @@ def tables_dir(spark, tmp_path_factory):
 
 def test_landed_lines_are_published(spark, tables_dir):
     assert sorted(r["message"] for r in streams.landing_ingest_job(spark, tables_dir).collect()) == ["text 1", "text 2", "text 3"]
+
+
+def test_topic_is_read_whole(spark, tables_dir):
+    assert sorted(r["offset"] for r in streams.read_topic(spark, tables_dir).collect()) == [0, 1, 2]
