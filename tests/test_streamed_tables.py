@@ -38,3 +38,8 @@ def test_landed_lines_are_published(spark, tables_dir):
 
 def test_topic_is_read_whole(spark, tables_dir):
     assert sorted(r["offset"] for r in streams.read_topic(spark, tables_dir).collect()) == [0, 1, 2]
+
+
+def test_batches_are_reported(spark, tables_dir):
+    rows = streams.stream_batches_report(spark, tables_dir).collect()
+    assert [sum(r[c] for r in rows) for c in ("records", "accepted", "rejects")] == [3, 2, 0]
