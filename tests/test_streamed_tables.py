@@ -43,3 +43,8 @@ def test_topic_is_read_whole(spark, tables_dir):
 def test_batches_are_reported(spark, tables_dir):
     rows = streams.stream_batches_report(spark, tables_dir).collect()
     assert [sum(r[c] for r in rows) for c in ("records", "accepted", "rejects")] == [3, 2, 0]
+
+
+def test_first_arrivals_are_kept(spark, tables_dir):
+    rows = streams.stream_dedup_first(spark, tables_dir).collect()
+    assert sorted((r["date"].day, r["offset"], r["hospitalized"]) for r in rows) == [(1, 0, 5), (2, 1, 7)]
