@@ -48,3 +48,8 @@ def test_batches_are_reported(spark, tables_dir):
 def test_first_arrivals_are_kept(spark, tables_dir):
     rows = streams.stream_dedup_first(spark, tables_dir).collect()
     assert sorted((r["date"].day, r["offset"], r["hospitalized"]) for r in rows) == [(1, 0, 5), (2, 1, 7)]
+
+
+def test_panel_rows_are_written(spark, tables_dir):
+    rows = streams.topic_to_panel_stream(spark, tables_dir).collect()
+    assert sorted((r["offset"], r["date"].day, r["hospitalized"]) for r in rows) == [(0, 1, 5), (1, 2, 7), (2, 1, 9)]
