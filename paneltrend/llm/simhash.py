@@ -27,7 +27,8 @@ from paneltrend.sources.tables import materialize, stored
 
 MANY = 1_000_000  # fingerprints above which the parts are wider
 DENSE = 256  # candidates and probes above which a fingerprint is linked through common neighbours
-CHUNK = 1 << 15  # shingles hashed at once
+CHUNK = 1 << 15  # shingles hashed, or counts handed on, at once
+BLOCK = 1 << 12  # part values whose counts are packed into one row
 
 
 def fingerprint(text: bytes | None, shingle: int = 3) -> int:
@@ -126,11 +127,11 @@ def _flipped(keys: np.ndarray, mask: int, first: int) -> np.ndarray:
     return ((keys - first) ^ mask) + first
 
 
-def candidate_counts(prints: DataFrame, parts: list[list[int]], max_bits: int) -> np.ndarray:
-    """Fingerprints within 0..max_bits bits of every value of every part: (max_bits + 1, values of all parts).
+def value_counts(prints: DataFrame, parts: list[list[int]]) -> np.ndarray:
+    """Number of ``prints`` with each value of each part, DENSE + 1 at most, as no fingerprint looks at more.
 
-    The counts cover all fingerprints. Their number is fixed by the parts' widths (8.4 million at most), and
-    they stop at DENSE + 1, as no fingerprint looks at more candidates than DENSE.
+    The counts cover all fingerprints. They are added up in blocks over all tasks, so the driver gets two
+    bytes for each value: 17 MB at most, as the parts' widths fix the number of values.
     """
     size = sum(1 << len(part) for part in parts)
 
@@ -140,19 +141,42 @@ def candidate_counts(prints: DataFrame, parts: list[list[int]], max_bits: int) -
             seen, n = np.unique(part_values(b.column(0).to_numpy(), parts), return_counts=True)
             total[seen] += n
         seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["k", "n"])
+        for at in range(0, len(seen), CHUNK):
+            some = seen[at : at + CHUNK]
+            yield pa.RecordBatch.from_arrays([pa.array(some // BLOCK), pa.array(some), pa.array(total[some])], ["block", "k", "n"])
 
-    got = prints.select("fp").mapInArrow(count, "k long, n long").groupBy("k").agg(F.least(F.sum("n"), F.lit(DENSE + 1)).cast("int").alias("n")).toPandas()
-    exact = np.zeros((max_bits + 1, size), np.int32)
-    exact[0, got["k"].to_numpy(np.int64)] = got["n"].to_numpy()
-    first = 0
-    for part in parts:
-        here = exact[:, first : first + (1 << len(part))]
-        values = np.arange(here.shape[1])
-        for bit in range(len(part)):
-            here[1:] += here[:-1][:, values ^ (1 << bit)]
-        first += len(values)
-    return np.minimum(np.cumsum(exact, axis=0), DENSE + 1).astype(np.uint16)
+    def pack(batches):
+        total = np.zeros(size, np.int64)
+        for b in batches:
+            np.add.at(total, b["k"].to_numpy(), b["n"].to_numpy())
+        blocks = np.minimum(total, DENSE + 1).astype("<u2").reshape(-1, BLOCK)
+        seen = np.flatnonzero(blocks.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array([blocks[i].tobytes() for i in seen], pa.binary())], ["block", "counts"])
+
+    got = prints.select("fp").mapInArrow(count, "block long, k long, n long").repartition("block").mapInArrow(pack, "block long, counts binary")
+    counts = np.zeros((size // BLOCK, BLOCK), np.uint16)
+    for block, packed in got.collect():
+        counts[block] = np.frombuffer(packed, "<u2")
+    return counts.ravel()
+
+
+def counts_within(counts: np.ndarray, widths: list[int], max_bits: int) -> np.ndarray:
+    """Fingerprints within 0..max_bits bits of every value of every part, DENSE + 1 at most: (max_bits + 1, values of all parts).
+
+    Sums fit 16 bits: a value of 22 bits has 254 values within two bits, with DENSE + 1 fingerprints each at most.
+    """
+    within = np.zeros((max_bits + 1, len(counts)), np.uint16)
+    within[0], first = counts, 0
+    for width in widths:
+        here = within[:, first : first + (1 << width)]
+        for bit in range(width):
+            pairs = [level.reshape(-1, 2, 1 << bit) for level in here]  # values that differ in this bit lie side by side
+            for t in range(max_bits, 0, -1):
+                pairs[t] += pairs[t - 1][:, ::-1]
+        first += 1 << width
+    for t in range(max_bits):
+        within[t + 1] += within[t]
+    return np.minimum(within, DENSE + 1, out=within)
 
 
 def allocate(values: np.ndarray, within: np.ndarray, max_bits: int, widths: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -196,13 +220,12 @@ def close_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     if not 0 <= max_bits <= 2:
         raise ValueError("max_bits must be 0, 1 or 2")
     parts = correlated_parts(prints)
-    within = candidate_counts(prints, parts, max_bits)
-    sent = prints.sparkSession.sparkContext.broadcast(within)  # 50 MB at most, fixed by the widths
+    sent = prints.sparkSession.sparkContext.broadcast(value_counts(prints, parts))
     widths = [len(part) for part in parts]
 
     def dealt(batches):
         """Rows of three kinds: 0 index entry, 1 probe, 2 fingerprint in a large group."""
-        within = sent.value
+        within = counts_within(sent.value, widths, max_bits)
         for batch in batches:
             fp = batch.column(0).to_numpy()
             values = part_values(fp, parts)

@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -136,6 +137,17 @@ def test_wide_parts_find_all_close_pairs(spark, monkeypatch, dense, max_bits):
     assert _classes(values, links) == _classes(values, whole)
 
 
+def test_wide_parts_leave_the_driver_small(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "MANY", 0)
+    prints = spark.range(100).select(F.xxhash64("id").alias("fp"))
+    tracemalloc.start()
+    try:
+        simhash.close_pairs(prints)
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
+
+
 def _classes(values, links) -> set[frozenset]:
     """The connected groups of ``values``."""
     group = {v: {v} for v in values}
