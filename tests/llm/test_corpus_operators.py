@@ -148,6 +148,20 @@ def test_wide_parts_leave_the_driver_small(spark, monkeypatch):
         tracemalloc.stop()
 
 
+@pytest.mark.parametrize("max_bits", [0, 1, 2])
+def test_counts_within_few_bits_of_every_value(max_bits):
+    widths, rnd = [5, 4], np.random.default_rng(3)
+    counts = rnd.choice([0, 1, 3, 90, simhash.DENSE + 1], 48).astype(np.uint16)
+    within = simhash.counts_within(counts, widths, max_bits)
+    for first, width in ((0, 5), (32, 4)):
+        for value in range(1 << width):
+            for t in range(max_bits + 1):
+                near = sum(int(counts[first + v]) for v in range(1 << width) if (v ^ value).bit_count() <= t)
+                assert within[t, first + value] == min(near, simhash.DENSE + 1)
+    full = simhash.counts_within(np.full(1 << 22, simhash.DENSE + 1, np.uint16), [22], max_bits)
+    assert (full == simhash.DENSE + 1).all()
+
+
 def _classes(values, links) -> set[frozenset]:
     """The connected groups of ``values``."""
     group = {v: {v} for v in values}
