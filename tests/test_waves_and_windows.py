@@ -9,6 +9,7 @@ from fractions import Fraction
 
 import pytest
 
+from paneltrend.operators import trend
 from paneltrend.plans import fetching, trends
 from paneltrend.plans.inputs import history_days
 from paneltrend.schema import MEASURES
@@ -49,6 +50,12 @@ def test_turning_points(spark, data_dir, series):
     assert {tuple(r) for r in rows} == want and len(rows) == len(want) > 10
 
 
+def test_turning_points_sort_rows_once(spark):
+    days = spark.range(9).selectExpr("'a' AS region", "date_add(DATE'2024-01-01', int(id)) AS date", *[f"id % 4 AS {m}" for m in MEASURES])
+    plan = trend.turning_points(days)._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count(" Sort ["), plan.count("SortAggregate"), plan.count("Exchange")) == (1, 0, 1)
+
+
 def test_lookback_tuning(spark, data_dir, series):
     few = sorted(series)[:12]
     got = {(r.region, r.measure): r for r in trends.lookback_tuning(spark, os.path.join(data_dir, "sf0.001")).collect()}
