@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 from collections import defaultdict
 from fractions import Fraction
 
@@ -60,7 +61,27 @@ def test_lookback_tuning(spark, data_dir, series):
     few = sorted(series)[:12]
     got = {(r.region, r.measure): r for r in trends.lookback_tuning(spark, os.path.join(data_dir, "sf0.001")).collect()}
     assert set(got) == {k for k, points in series.items() if len(points) > 1}
-    for k in few:
+    _check_lookbacks(series, few, got)
+
+
+@pytest.mark.parametrize("size", [1000, 10**15])
+def test_lookback_of_made_up_series(spark, size):
+    """Counts whose products pass 64 bits, and regions that go on over several batches of rows."""
+    rnd, points = random.Random(7), {}
+    for region in "abcd":
+        days = sorted(rnd.sample(range(738900, 739000), rnd.choice([2, 45])))
+        points |= {(region, m): [(day, rnd.randrange(size)) for day in days] for m in MEASURES}
+    rows = [(region, dt.date.fromordinal(day[0]), *[points[region, m][i][1] for m in MEASURES]) for region in "abcd" for i, day in enumerate(points[region, MEASURES[0]])]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        found = trend.best_lookbacks(spark.createDataFrame(rows, ["region", "date", *MEASURES])).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    _check_lookbacks(points, list(points), {(r.region, r.measure): r for r in found})
+
+
+def _check_lookbacks(series, keys, got):
+    for k in keys:
         points, misses = series[k], {}
         for window in range(2, 31):
             total = 0
