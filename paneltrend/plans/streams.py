@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paneltrend.functions.envelopes import decode_utf8, message_text, parse_json_object, uuid_text
 from paneltrend.plans.inputs import history_days
-from paneltrend.schema import LANDING_SCHEMA, STATS_SCHEMA
+from paneltrend.schema import LANDING_SCHEMA, STATS_SCHEMA, TOPIC_SCHEMA
 from paneltrend.sources import tables
 from paneltrend.sources.landing import read_landing_files
 from paneltrend.sources.stats import ensure_stats_table
@@ -89,7 +89,7 @@ def landing_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         _landing_stream(spark, tables_dir), f"{work}/topic", f"{work}/ledger", f"{work}/checkpoint"
     )
     _drain(query)
-    records = spark.read.parquet(f"{work}/topic")
+    records = read_batches(spark, f"{work}/topic", TOPIC_SCHEMA)
     parsed = records.select("key", "value", parse_json_object(decode_utf8("value")).alias("_v"))
     return parsed.select(
         message_text("_v").alias("message"),
@@ -104,8 +104,7 @@ def stream_batches_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_dir(spark, "batch-report")
     stored, source = _history_table(spark, tables_dir), _topic_stream(spark, tables_dir)
     _drain(jobs.run_trend_stream(source, stored, f"{work}/stats", f"{work}/checkpoint", rejects=f"{work}/rejects", report=f"{work}/report"))
-    rows = spark.read.parquet(f"{work}/report")
-    return rows.select(F.col("batch_id").cast("long").alias("batch_id"), "records", "accepted", "rejects", "first_at", "last_at")
+    return read_batches(spark, f"{work}/report", jobs.REPORT_SCHEMA).select("batch_id", *jobs.REPORT_SCHEMA.fieldNames())
 
 
 def publish_landing_folder(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

@@ -58,18 +58,23 @@ def count_batch(spark: SparkSession, table: str, batch_id: int) -> int:
     return spark.read.parquet(f"{table}/stream_id={stream_id(spark)}/batch_id={batch_id}").count()
 
 
-def read_batches(spark: SparkSession, table: str, schema: T.StructType, retried: int | None = None, only: int | None = None) -> DataFrame:
-    """Rows written so far to a per-batch table: without those of the current stream's batch ``retried``, or ``only`` those of one.
+def read_sink(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """Rows that a stream has written to the folder ``table``.
 
     A table that does not exist yet reads as empty; any other failure to read is raised.
     """
-    full = T.StructType([*schema.fields, T.StructField("stream_id", T.StringType()), T.StructField("batch_id", T.LongType())])
     try:
-        df = spark.read.schema(full).parquet(table)
+        return spark.read.schema(schema).parquet(table)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], schema)
+
+
+def read_batches(spark: SparkSession, table: str, schema: T.StructType, retried: int | None = None, only: int | None = None) -> DataFrame:
+    """Rows written so far to a per-batch table: without those of the current stream's batch ``retried``, or ``only`` those of one."""
+    full = T.StructType([*schema.fields, T.StructField("stream_id", T.StringType()), T.StructField("batch_id", T.LongType())])
+    df = read_sink(spark, table, full)
     if retried is not None:
         df = df.where((F.col("stream_id") != stream_id(spark)) | (F.col("batch_id") != retried))
     if only is not None:

@@ -30,6 +30,14 @@ _PANEL_STATS = [c for c in STATS_COLUMNS if c not in PREDICTED]
 # Scored rows in the sink: the stats columns and the part that holds the region.
 SINK_SCHEMA = T.StructType([*STATS_SCHEMA.fields, T.StructField("part", T.IntegerType())])
 
+# What each micro-batch read, accepted and rejected, and the span of append times it covered.
+REPORT_SCHEMA = T.StructType(
+    [
+        *[T.StructField(c, T.LongType()) for c in ("records", "accepted", "rejects")],
+        *[T.StructField(c, T.TimestampType()) for c in ("first_at", "last_at")],
+    ]
+)
+
 
 def run_panel_stream(records: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Topic records to panel rows, one per readable CSV line, appended to a Parquet folder.

@@ -32,6 +32,15 @@ def tables_dir(spark, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def quiet_dir(spark, tmp_path_factory):
+    """Tables of a topic and a landing folder to which nothing has come yet."""
+    folder = str(tmp_path_factory.mktemp("quiet"))
+    for name, schema in (("topic_records", TOPIC_SCHEMA), ("landing_events", LANDING_SCHEMA), ("stats_history", STATS_SCHEMA)):
+        spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
 def test_landed_lines_are_published(spark, tables_dir):
     assert sorted(r["message"] for r in streams.landing_ingest_job(spark, tables_dir).collect()) == ["text 1", "text 2", "text 3"]
 
@@ -53,3 +62,12 @@ def test_first_arrivals_are_kept(spark, tables_dir):
 def test_panel_rows_are_written(spark, tables_dir):
     rows = streams.topic_to_panel_stream(spark, tables_dir).collect()
     assert sorted((r["offset"], r["date"].day, r["hospitalized"]) for r in rows) == [(0, 1, 5), (1, 2, 7), (2, 1, 9)]
+
+
+def test_batch_report_of_an_empty_topic_is_empty(spark, quiet_dir):
+    found = streams.stream_batches_report(spark, quiet_dir)
+    assert found.collect() == [] and found.columns == ["batch_id", "records", "accepted", "rejects", "first_at", "last_at"]
+
+
+def test_an_empty_landing_folder_publishes_nothing(spark, quiet_dir):
+    assert streams.landing_ingest_job(spark, quiet_dir).collect() == []
