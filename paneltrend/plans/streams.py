@@ -60,7 +60,7 @@ def stream_dedup_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream topic records keeping only the first arrival of each region-day."""
     work = work_dir(spark, "first-arrivals")
     _drain(jobs.run_first_arrival_stream(_topic_stream(spark, tables_dir), f"{work}/first", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/first").drop("stream_id", "batch_id")
+    return read_batches(spark, f"{work}/first", jobs.FIRST_SCHEMA).select(*jobs.FIRST_SCHEMA.fieldNames())
 
 
 def trend_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:

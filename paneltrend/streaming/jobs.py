@@ -18,7 +18,7 @@ from paneltrend.operators.arrivals import arrival_levels
 from paneltrend.operators.numbering import number_rows
 from paneltrend.plans.inputs import TOPIC_ARRIVAL, topic_panel
 from paneltrend.plans.topic import topic_rejects
-from paneltrend.schema import PREDICTED, STATS_COLUMNS, STATS_SCHEMA
+from paneltrend.schema import MEASURES, PREDICTED, STATS_COLUMNS, STATS_SCHEMA
 from paneltrend.streaming.batches import batch_written, count_batch, read_batches, skip_empty, start, write_batch
 from paneltrend.streaming.live_index import part_of
 from paneltrend.sources.landing import numbered_lines
@@ -30,6 +30,11 @@ _PANEL_STATS = [c for c in STATS_COLUMNS if c not in PREDICTED]
 # Scored rows in the sink: the stats columns and the part that holds the region.
 SINK_SCHEMA = T.StructType([*STATS_SCHEMA.fields, T.StructField("part", T.IntegerType())])
 
+_PLACE = [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()), T.StructField("row_no", T.IntegerType())]
+
+# First arrivals: the region-day, its place in the topic, then name and counts.
+FIRST_SCHEMA = T.StructType([STATS_SCHEMA["region"], STATS_SCHEMA["date"], *_PLACE, *[STATS_SCHEMA[c] for c in ("region_name", *MEASURES)]])
+
 # What each micro-batch read, accepted and rejected, and the span of append times it covered.
 REPORT_SCHEMA = T.StructType(
     [
@@ -67,27 +72,21 @@ def _drop_known(batch: DataFrame, stored_keys: DataFrame) -> DataFrame:
     return batch.join(found, ["region", "date"], "left_anti")
 
 
-_FIRST_SCHEMA = "region string, date date, partition int, offset long, row_no int, region_name string, home_isolation long, hospitalized long, intensive_care long"
-
-
 def run_first_arrival_stream(records: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep only the first arrival of each (region, date); later copies never replace it.
 
     Within a batch the first in arrival order wins; across batches the sink
     holds the days already kept and an anti-join drops repeats.
     """
-    from pyspark.sql.types import _parse_datatype_string
-
-    schema = _parse_datatype_string(_FIRST_SCHEMA)
 
     @skip_empty
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         panel = topic_panel(batch)
         first = history.keep_first_arrival(panel, TOPIC_ARRIVAL)
-        kept = read_batches(spark, sink, schema, retried=batch_id)
+        kept = read_batches(spark, sink, FIRST_SCHEMA, retried=batch_id)
         fresh = _drop_known(first, kept)
-        write_batch(fresh.select(*schema.fieldNames()), sink, batch_id)
+        write_batch(fresh.select(*FIRST_SCHEMA.fieldNames()), sink, batch_id)
 
     return start(records, checkpoint, batch_fn, trigger)
 

@@ -69,5 +69,10 @@ def test_batch_report_of_an_empty_topic_is_empty(spark, quiet_dir):
     assert found.collect() == [] and found.columns == ["batch_id", "records", "accepted", "rejects", "first_at", "last_at"]
 
 
+def test_first_arrivals_of_an_empty_topic_are_empty(spark, quiet_dir):
+    found = streams.stream_dedup_first(spark, quiet_dir)
+    assert found.collect() == [] and found.columns[:5] == ["region", "date", "partition", "offset", "row_no"]
+
+
 def test_an_empty_landing_folder_publishes_nothing(spark, quiet_dir):
     assert streams.landing_ingest_job(spark, quiet_dir).collect() == []
