@@ -19,7 +19,7 @@ from paneltrend.sources.stats import ensure_stats_table
 from paneltrend.sources.tables import work_dir
 from paneltrend.sources.topic import read_topic as subscribe
 from paneltrend.streaming import jobs
-from paneltrend.streaming.batches import read_batches
+from paneltrend.streaming.batches import read_batches, read_sink
 from paneltrend.streaming.live_index import create_index, part_of, read_index, run_live_index
 
 
@@ -46,14 +46,14 @@ def read_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscribe to the topic from the earliest offset and return every record as received."""
     work = work_dir(spark, "topic-copy")
     _drain(jobs.run_copy_stream(_topic_stream(spark, tables_dir), f"{work}/records", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/records")
+    return read_sink(spark, f"{work}/records", TOPIC_SCHEMA)
 
 
 def topic_to_panel_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream topic records into the panel table, one row per readable CSV line."""
     work = work_dir(spark, "panel-stream")
     _drain(jobs.run_panel_stream(_topic_stream(spark, tables_dir), f"{work}/panel", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/panel")
+    return read_sink(spark, f"{work}/panel", jobs.PANEL_SCHEMA)
 
 
 def stream_dedup_first(spark: SparkSession, tables_dir: str) -> DataFrame:

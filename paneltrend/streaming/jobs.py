@@ -32,6 +32,9 @@ SINK_SCHEMA = T.StructType([*STATS_SCHEMA.fields, T.StructField("part", T.Intege
 
 _PLACE = [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()), T.StructField("row_no", T.IntegerType())]
 
+# Panel rows with their place in the topic.
+PANEL_SCHEMA = T.StructType([*_PLACE, *[STATS_SCHEMA[c] for c in _PANEL_STATS]])
+
 # First arrivals: the region-day, its place in the topic, then name and counts.
 FIRST_SCHEMA = T.StructType([STATS_SCHEMA["region"], STATS_SCHEMA["date"], *_PLACE, *[STATS_SCHEMA[c] for c in ("region_name", *MEASURES)]])
 
@@ -50,7 +53,7 @@ def run_panel_stream(records: DataFrame, sink: str, checkpoint: str, trigger: di
     No scoring and no deduplication: re-sent records give their rows again. The
     file sink with a checkpoint neither loses nor repeats rows on restart.
     """
-    rows = topic_panel(records).select("partition", "offset", "row_no", *_PANEL_STATS)
+    rows = topic_panel(records).select(*PANEL_SCHEMA.fieldNames())
     writer = rows.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 

@@ -76,3 +76,10 @@ def test_first_arrivals_of_an_empty_topic_are_empty(spark, quiet_dir):
 
 def test_an_empty_landing_folder_publishes_nothing(spark, quiet_dir):
     assert streams.landing_ingest_job(spark, quiet_dir).collect() == []
+
+
+def test_panel_of_a_topic_without_files_is_empty(spark, tmp_path):
+    (tmp_path / "topic_records.parquet").mkdir()
+    assert streams.read_topic(spark, str(tmp_path)).collect() == []
+    found = streams.topic_to_panel_stream(spark, str(tmp_path))
+    assert found.collect() == [] and found.columns[:5] == ["partition", "offset", "row_no", "date", "timestamp"]
