@@ -341,6 +341,21 @@ def test_furniture_on_few_pages_of_a_large_host_is_found(spark):
     assert found == {i: f"n{i} a{i} b{i}" for i in range(3000)}
 
 
+def test_unmarked_furniture_inside_named_articles_is_found_by_repetition(spark):
+    # Made-up pages: a notice in two blocks in most articles, a sentence that some articles share, and versions of one article.
+    notice = "<p>sign up today and get our best stories every morning</p><p>it is free</p>"
+    quote = "<p>the council will meet again on the first of may</p>"
+    own = [" ".join(f"w{i}x{k}" for k in range(12)) for i in range(20)]
+    rows = [(i, "http://h/x", f"<nav>menu</nav><article><h1>n{i}</h1>{quote * (i % 3 == 0)}<p>{own[i]}</p>{notice * (i < 15)}<p>end {i}</p></article>") for i in range(20)]
+    version = "<article><h1>version {}</h1><p>one two three four five six seven eight nine</p><p>a longer block that all versions of this one article have</p></article>"
+    rows += [(100 + i, "http://versions/x", version.format(i)) for i in range(20)]
+    rows += [(200 + i, "http://few/x", f"<article><p>{own[i]}</p>{notice}</article>") for i in range(3)]
+    found = {r.page_id: r.text for r in extract.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"), ["page_id"]).collect()}
+    said = "the council will meet again on the first of may "
+    assert {i: found[i] for i in range(15)} == {i: f"n{i} {said * (i % 3 == 0)}{own[i]} end {i}" for i in range(15)}
+    assert all(found[i] == extract.page_text(html)[0] for i, _, html in rows[15:])
+
+
 def test_url_list_and_mined_rules(spark):
     rules = [("allow", "com", "/"), ("block", "bad.com", "/x/")]
     listed = [f"http://s{i}.bad.com/x/casino/{i}" for i in range(20)] + [f"http://s{i}.com/news/{i}" for i in range(20)]
